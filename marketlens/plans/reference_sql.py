@@ -178,3 +178,154 @@ FROM current_bars"""
 
 FACT_ROW_COUNT_SQL = f"""WITH {FACT_CTE}
 SELECT count(*) AS row_count, count(DISTINCT stock_symbol) AS symbols FROM fact"""
+
+SECTOR_DAILY_PERFORMANCE_SQL = f"""WITH {FACT_CTE}
+SELECT sector, price_date, count(*) AS stocks,
+  count(*) FILTER (WHERE daily_return_pct > 0) AS advancers,
+  count(*) FILTER (WHERE daily_return_pct < 0) AS decliners,
+  avg(daily_return_pct::DOUBLE) AS mean_return_pct, sum(volume_traded)::BIGINT AS total_volume
+FROM fact GROUP BY sector, price_date"""
+
+MARKET_BREADTH_DAILY_SQL = f"""WITH {PANEL_CTE}
+SELECT price_date, count(*) AS symbols,
+  count(*) FILTER (WHERE daily_return_pct > 0) AS advancers,
+  count(*) FILTER (WHERE daily_return_pct < 0) AS decliners,
+  count(*) FILTER (WHERE daily_return_pct = 0) AS unchanged,
+  avg(daily_return_pct::DOUBLE) AS mean_return_pct
+FROM panel GROUP BY price_date"""
+
+TOP_MOVERS_SQL = f"""WITH {PANEL_CTE},
+ranked AS (
+  SELECT price_date, 'gainer' AS direction, row_number() OVER (
+      PARTITION BY price_date ORDER BY daily_return_pct DESC, stock_symbol::BLOB ASC)::INTEGER AS rank,
+    stock_symbol, daily_return_pct
+  FROM panel WHERE daily_return_pct IS NOT NULL
+  UNION ALL
+  SELECT price_date, 'loser', row_number() OVER (
+      PARTITION BY price_date ORDER BY daily_return_pct ASC, stock_symbol::BLOB ASC)::INTEGER,
+    stock_symbol, daily_return_pct
+  FROM panel WHERE daily_return_pct IS NOT NULL)
+SELECT * FROM ranked WHERE rank <= 5"""
+
+VOLATILITY_HEATMAP_SQL = f"""WITH {FACT_CTE}
+SELECT sector, date_trunc('month', price_date)::DATE AS month,
+  avg(volatility_20d) AS mean_volatility_20d, count(DISTINCT stock_symbol) AS symbols,
+  count(*) FILTER (WHERE volatility_regime = 'high_volatility') AS high_days
+FROM fact GROUP BY sector, date_trunc('month', price_date)::DATE"""
+
+PAIRWISE_RETURN_CORRELATION_SQL = f"""WITH {PANEL_CTE},
+members AS (SELECT DISTINCT symbol, sector FROM company_profiles WHERE sector IS NOT NULL),
+r AS (
+  SELECT m.sector, p.stock_symbol AS symbol, p.price_date, p.daily_return_pct::DOUBLE AS ret
+  FROM panel p JOIN members m ON p.stock_symbol = m.symbol
+  WHERE p.price_date BETWEEN DATE '2026-01-01' AND DATE '2026-12-31'
+    AND p.daily_return_pct IS NOT NULL),
+pairs AS (
+  SELECT a.sector, a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS common_days,
+    CASE WHEN min(a.ret) = max(a.ret) OR min(b.ret) = max(b.ret) THEN NULL
+         ELSE corr(a.ret, b.ret) END AS correlation
+  FROM r a JOIN r b ON a.sector = b.sector AND a.price_date = b.price_date
+    AND a.symbol::BLOB < b.symbol::BLOB
+  GROUP BY a.sector, a.symbol, b.symbol)
+SELECT * FROM pairs WHERE common_days >= 60"""
+
+YEARLY_RETURNS_SQL = f"""WITH {STAGED_CTE},
+u AS (SELECT *, (close_price * 10000)::HUGEINT AS c_u FROM staged),
+y AS (
+  SELECT stock_symbol, year(price_date)::INTEGER AS year,
+    min(price_date) FILTER (WHERE close_price IS NOT NULL) AS first_date,
+    arg_min(close_price, price_date) FILTER (WHERE close_price IS NOT NULL) AS first_close,
+    max(price_date) FILTER (WHERE close_price IS NOT NULL) AS last_date,
+    arg_max(close_price, price_date) FILTER (WHERE close_price IS NOT NULL) AS last_close,
+    count(*) AS trading_days
+  FROM staged GROUP BY stock_symbol, year(price_date))
+SELECT stock_symbol, year, first_date, first_close, last_date, last_close, trading_days,
+  {_dec(_pct_units('(last_close * 10000)::HUGEINT - (first_close * 10000)::HUGEINT', '(first_close * 10000)::HUGEINT'))} AS return_pct
+FROM y WHERE first_date IS NOT NULL"""
+
+SHARPE_RATIOS_SQL = f"""WITH {PANEL_CTE},
+s AS (
+  SELECT stock_symbol, count(daily_return_pct) AS return_days,
+    avg(daily_return_pct::DOUBLE) AS mean_return_pct,
+    stddev_samp(daily_return_pct::DOUBLE) AS stdev_return_pct
+  FROM panel GROUP BY stock_symbol)
+SELECT *, CASE WHEN stdev_return_pct IS NULL OR stdev_return_pct = 0 THEN NULL
+  ELSE mean_return_pct / stdev_return_pct * sqrt(252) END AS sharpe_ratio
+FROM s"""
+
+MAX_DRAWDOWNS_SQL = f"""WITH {STAGED_CTE},
+p AS (
+  SELECT stock_symbol, price_date, close_price,
+    max(close_price) OVER (PARTITION BY stock_symbol ORDER BY price_date
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+  FROM staged WHERE close_price > 0),
+d AS (SELECT *, ((peak - close_price) / peak * 100)::DOUBLE AS dd FROM p),
+m AS (SELECT stock_symbol, max(dd) AS max_dd FROM d GROUP BY stock_symbol),
+t AS (
+  SELECT d.stock_symbol, min(d.price_date) AS trough_date, arg_min(d.peak, d.price_date) AS peak_value
+  FROM d JOIN m ON d.stock_symbol = m.stock_symbol AND d.dd = m.max_dd GROUP BY d.stock_symbol),
+pk AS (
+  SELECT t.stock_symbol, min(s.price_date) AS peak_date
+  FROM t JOIN staged s ON s.stock_symbol = t.stock_symbol AND s.close_price = t.peak_value
+  GROUP BY t.stock_symbol)
+SELECT m.stock_symbol, m.max_dd + 0.0 AS max_drawdown_pct, pk.peak_date, t.trough_date
+FROM m JOIN t USING (stock_symbol) JOIN pk USING (stock_symbol)"""
+
+MONTHLY_BARS_SQL = f"""WITH {STAGED_CTE}
+SELECT stock_symbol, date_trunc('month', price_date)::DATE AS month,
+  arg_min_null(open_price, price_date) AS open_price, max(high_price) AS high_price,
+  min(low_price) AS low_price, arg_max_null(close_price, price_date) AS close_price,
+  sum(volume_traded)::BIGINT AS volume_traded, count(*) AS trading_days
+FROM staged GROUP BY stock_symbol, date_trunc('month', price_date)::DATE"""
+
+CROSSOVER_EVENTS_SQL = f"""WITH {PANEL_CTE}
+SELECT stock_symbol, price_date, CASE WHEN golden_cross THEN 'golden' ELSE 'death' END AS event,
+  ma_20, ma_50, trend_signal
+FROM panel WHERE golden_cross OR death_cross"""
+
+LATEST_COMPANY_SNAPSHOT_SQL = f"""WITH {FACT_CTE},
+r AS (SELECT *, row_number() OVER (PARTITION BY stock_symbol ORDER BY price_date DESC) AS rn FROM fact)
+SELECT stock_symbol, price_date, company_key, close_price, daily_return_pct, ma_20, ma_50, ma_200,
+  trend_signal, volatility_regime
+FROM r WHERE rn = 1"""
+
+SECTOR_ALLOCATION_SQL = """WITH p AS (SELECT DISTINCT * FROM company_profiles),
+s AS (
+  SELECT sector, count(DISTINCT symbol) AS companies,
+    sum(market_cap)::DECIMAL(38,0) AS total_market_cap
+  FROM p GROUP BY sector),
+g AS (SELECT sum(market_cap)::DECIMAL(38,0) AS grand FROM p)
+SELECT sector, companies, total_market_cap,
+  CASE WHEN grand = 0 THEN NULL ELSE total_market_cap::DOUBLE / grand::DOUBLE * 100 END AS share_pct
+FROM s, g"""
+
+
+def _spells_sql(label: str) -> str:
+    return f"""WITH {PANEL_CTE},
+f AS (
+  SELECT stock_symbol, price_date, {label},
+    CASE WHEN lag({label}) OVER (PARTITION BY stock_symbol ORDER BY price_date) = {label}
+      THEN 0 ELSE 1 END AS chg
+  FROM panel),
+n AS (
+  SELECT *, sum(chg) OVER (PARTITION BY stock_symbol ORDER BY price_date
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM f)
+SELECT stock_symbol, any_value({label}) AS {label}, min(price_date) AS start_date,
+  max(price_date) AS end_date, count(*) AS days
+FROM n GROUP BY stock_symbol, run"""
+
+
+REGIME_SPELLS_SQL = _spells_sql("volatility_regime")
+TREND_SPELLS_SQL = _spells_sql("trend_signal")
+
+DATE_DIMENSION_SQL = f"""WITH {CURRENT_BARS_CTE},
+per_day AS (SELECT date, count(DISTINCT symbol) AS symbols FROM current_bars GROUP BY date),
+cal AS (
+  SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date_day
+  FROM current_bars)
+SELECT date_day, year(date_day)::INTEGER AS year, quarter(date_day)::INTEGER AS quarter,
+  month(date_day)::INTEGER AS month, day(date_day)::INTEGER AS day_of_month,
+  isodow(date_day)::INTEGER AS iso_weekday, isodow(date_day) IN (6, 7) AS is_weekend,
+  coalesce(symbols, 0) AS symbols, coalesce(symbols, 0) > 0 AS is_trading_day
+FROM cal LEFT JOIN per_day ON per_day.date = cal.date_day"""
