@@ -329,3 +329,193 @@ SELECT date_day, year(date_day)::INTEGER AS year, quarter(date_day)::INTEGER AS
   isodow(date_day)::INTEGER AS iso_weekday, isodow(date_day) IN (6, 7) AS is_weekend,
   coalesce(symbols, 0) AS symbols, coalesce(symbols, 0) > 0 AS is_trading_day
 FROM cal LEFT JOIN per_day ON per_day.date = cal.date_day"""
+
+# ---- checks ------------------------------------------------------------------------------------------
+
+NULL_CHECK_COUNTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows,
+  {f"count(*) FILTER (WHERE isnan({c}))" if c in ("open", "high", "low", "close", "adj_close") else "0::BIGINT"} AS nan_rows,
+  count(*) AS total_rows FROM price_bars"""
+    for c in ["row_id", "load_id", "symbol", "date", "open", "high", "low", "close", "adj_close", "volume"]
+)
+
+MISSING_RETURN_CHECK_SQL = f"""WITH {PANEL_CTE}
+SELECT stock_symbol, price_date, prev_close_price, close_price FROM panel
+WHERE prev_close_price IS NOT NULL AND daily_return_pct IS NULL"""
+
+DUPLICATE_COMPANY_CHECK_SQL = """SELECT symbol, count(*) AS row_count FROM company_profiles
+WHERE symbol IS NOT NULL GROUP BY symbol HAVING count(*) > 1"""
+
+DUPLICATE_RUN_CHECK_SQL = """SELECT run_id, symbol, count(*) AS row_count FROM run_audit
+WHERE run_id IS NOT NULL AND symbol IS NOT NULL GROUP BY run_id, symbol HAVING count(*) > 1"""
+
+ORPHAN_BARS_CHECK_SQL = f"""WITH {CURRENT_BARS_CTE}
+SELECT symbol, count(*) AS bar_count, max(date) AS last_date FROM current_bars
+WHERE symbol NOT IN (SELECT symbol FROM company_profiles WHERE symbol IS NOT NULL)
+GROUP BY symbol"""
+
+QUARANTINE_INVALID_BARS_SQL = f"""WITH {STAGED_CTE}
+SELECT stock_symbol AS symbol, price_date AS date, c AS column_name FROM (
+  SELECT stock_symbol, price_date, 'open' AS c FROM staged WHERE open_price IS NULL
+  UNION ALL SELECT stock_symbol, price_date, 'high' FROM staged WHERE high_price IS NULL
+  UNION ALL SELECT stock_symbol, price_date, 'low' FROM staged WHERE low_price IS NULL
+  UNION ALL SELECT stock_symbol, price_date, 'close' FROM staged WHERE close_price IS NULL
+  UNION ALL SELECT stock_symbol, price_date, 'volume' FROM staged WHERE volume_traded IS NULL) t"""
+
+DATA_FRESHNESS_SQL = f"""WITH {CURRENT_BARS_CTE}
+SELECT max(date) AS latest_date, count(*) AS row_count,
+  coalesce(max(date) IN (DATE '2026-12-31', DATE '2026-12-30') AND count(*) > 0, false) AS healthy
+FROM current_bars"""
+
+SYMBOL_COVERAGE_SQL = f"""WITH {CURRENT_BARS_CTE},
+w AS (SELECT DISTINCT symbol FROM watchlist),
+s AS (SELECT symbol, min(date) AS first_date, max(date) AS last_date, count(*) AS bar_count
+      FROM current_bars GROUP BY symbol)
+SELECT w.symbol, s.first_date, s.last_date, coalesce(s.bar_count, 0) AS bar_count,
+  w.symbol IN (SELECT symbol FROM company_profiles WHERE symbol IS NOT NULL) AS has_profile
+FROM w LEFT JOIN s ON s.symbol = w.symbol"""
+
+STALE_SYMBOL_CHECK_SQL = f"""WITH {CURRENT_BARS_CTE},
+active AS (SELECT DISTINCT symbol FROM watchlist
+  WHERE added_on <= DATE '2026-12-31' AND (removed_on IS NULL OR removed_on > DATE '2026-12-31')),
+d AS (SELECT DISTINCT date FROM current_bars),
+last AS (SELECT symbol, max(date) AS last_date FROM current_bars GROUP BY symbol)
+SELECT a.symbol, l.last_date,
+  (SELECT count(*) FROM d WHERE l.last_date IS NULL OR d.date > l.last_date) AS lag_days
+FROM active a LEFT JOIN last l ON l.symbol = a.symbol
+WHERE l.last_date IS NULL OR l.last_date < (SELECT max(date) FROM d)"""
+
+AUDIT_RECONCILIATION_SQL = """WITH a AS (SELECT DISTINCT * FROM run_audit WHERE status = 'success'),
+l AS (SELECT load_id, symbol, count(DISTINCT row_id) AS landed_rows FROM price_bars GROUP BY load_id, symbol)
+SELECT a.run_id, a.load_id, a.symbol, a.rows_loaded, coalesce(l.landed_rows, 0) AS landed_rows
+FROM a LEFT JOIN l ON l.load_id = a.load_id AND l.symbol = a.symbol
+WHERE a.rows_loaded IS DISTINCT FROM coalesce(l.landed_rows, 0)"""
+
+# ---- observability -----------------------------------------------------------------------------------
+
+CHECK_OUTCOME_HISTORY_SQL = """WITH r AS (SELECT DISTINCT * FROM check_results)
+SELECT timezone('UTC', detected_at)::DATE AS day, status,
+  count(DISTINCT (invocation_id, check_name)) AS checks,
+  sum(coalesce(failures, 0))::BIGINT AS failing_rows, count(DISTINCT model_name) AS models
+FROM r GROUP BY 1, status"""
+
+MODEL_HEALTH_SQL = """SELECT model_name, count(DISTINCT invocation_id) AS runs,
+  count(*) FILTER (WHERE status = 'error') AS errors,
+  count(*) FILTER (WHERE status = 'skipped') AS skipped,
+  avg(execution_seconds) FILTER (WHERE status = 'success') AS mean_seconds,
+  max(finished_at) FILTER (WHERE status = 'success') AS last_success_at
+FROM model_runs GROUP BY model_name"""
+
+LOAD_RUN_SUMMARY_SQL = """WITH r AS (SELECT DISTINCT * FROM run_audit)
+SELECT run_id, count(DISTINCT symbol) AS symbols,
+  count(*) FILTER (WHERE status = 'success') AS success,
+  count(*) FILTER (WHERE status = 'no_data') AS no_data,
+  count(*) FILTER (WHERE status = 'failed') AS failed,
+  sum(rows_loaded)::BIGINT AS rows_loaded, min(start_time) AS started_at, max(end_time) AS ended_at
+FROM r GROUP BY run_id"""
+
+FETCH_ERROR_SUMMARY_SQL = """SELECT timezone('UTC', failed_at)::DATE AS day,
+  trim(split_part(error_message, ':', 1), ' ') AS error_kind, count(*) AS failures,
+  count(DISTINCT symbol) AS symbols, count(DISTINCT load_id) AS loads
+FROM fetch_errors GROUP BY 1, 2"""
+
+LOAD_VOLUME_ANOMALIES_SQL = """WITH counted AS (SELECT load_id, started_at FROM loads WHERE finished_at IS NOT NULL),
+per AS (SELECT load_id, count(*) AS n, count(*) FILTER (WHERE close IS NULL OR isnan(close)) AS m
+        FROM price_bars GROUP BY load_id),
+r AS (SELECT c.load_id, c.started_at, coalesce(p.n, 0) AS landed_rows,
+        CASE WHEN coalesce(p.n, 0) = 0 THEN 0.0 ELSE p.m::DOUBLE / p.n END AS null_close_rate
+      FROM counted c LEFT JOIN per p ON p.load_id = c.load_id),
+s AS (SELECT *,
+  count(landed_rows) OVER w AS k,
+  avg(landed_rows) OVER w AS mr, stddev_samp(landed_rows) OVER w AS sr,
+  avg(null_close_rate) OVER w AS mn, stddev_samp(null_close_rate) OVER w AS sn
+  FROM r WINDOW w AS (ORDER BY started_at, load_id ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)),
+z AS (SELECT load_id, landed_rows, null_close_rate,
+  CASE WHEN k >= 14 AND sr != 0 THEN (landed_rows - mr) / sr END AS rows_z,
+  CASE WHEN k >= 14 AND sn != 0 THEN (null_close_rate - mn) / sn END AS null_rate_z FROM s)
+SELECT *, coalesce(abs(rows_z) > 3, false) OR coalesce(abs(null_rate_z) > 3, false) AS flagged FROM z"""
+
+SCHEMA_DRIFT_BETWEEN_LOADS_SQL = """WITH counted AS (SELECT load_id, started_at FROM loads WHERE finished_at IS NOT NULL),
+a AS (SELECT load_id FROM counted WHERE started_at < TIMESTAMPTZ '2019-06-01 00:00:00+00'
+      ORDER BY started_at DESC, load_id DESC LIMIT 1),
+b AS (SELECT load_id FROM counted ORDER BY started_at DESC, load_id DESC LIMIT 1),
+obs AS (
+  SELECT f.field,
+    bool_or(p.load_id = (SELECT load_id FROM a) AND f.present) AS in_a,
+    bool_or(p.load_id = (SELECT load_id FROM b) AND f.present) AS in_b
+  FROM price_bars p, LATERAL (VALUES ('symbol', p.symbol IS NOT NULL), ('date', p.date IS NOT NULL),
+    ('open', p.open IS NOT NULL), ('high', p.high IS NOT NULL), ('low', p.low IS NOT NULL),
+    ('close', p.close IS NOT NULL), ('adj_close', p.adj_close IS NOT NULL),
+    ('volume', p.volume IS NOT NULL)) f(field, present)
+  WHERE p.load_id IN (SELECT load_id FROM a UNION ALL SELECT load_id FROM b)
+  GROUP BY f.field)
+SELECT field, CASE WHEN in_b THEN 'added' ELSE 'removed' END AS change FROM obs
+WHERE coalesce(in_a, false) != coalesce(in_b, false)"""
+
+BAR_CORRECTIONS_SQL = """WITH counted AS (SELECT load_id, started_at FROM loads WHERE finished_at IS NOT NULL),
+r AS (SELECT DISTINCT b.*, c.started_at FROM price_bars b JOIN counted c ON b.load_id = c.load_id),
+p AS (SELECT *,
+  lag(load_id) OVER w AS previous_load_id, lag(row_id) OVER w AS prev_row,
+  lag(open) OVER w AS p_open, lag(high) OVER w AS p_high, lag(low) OVER w AS p_low,
+  lag(close) OVER w AS p_close, lag(adj_close) OVER w AS p_adj, lag(volume) OVER w AS p_vol
+  FROM r WINDOW w AS (PARTITION BY symbol, date ORDER BY started_at, row_id))
+SELECT symbol, date, load_id, row_id, previous_load_id, p_close AS previous_close, close AS new_close
+FROM p WHERE prev_row IS NOT NULL AND (
+  open IS DISTINCT FROM p_open OR high IS DISTINCT FROM p_high OR low IS DISTINCT FROM p_low
+  OR close IS DISTINCT FROM p_close OR adj_close IS DISTINCT FROM p_adj OR volume IS DISTINCT FROM p_vol)"""
+
+PRAGUE_LOAD_TIMES_SQL = """SELECT load_id, timezone('Europe/Prague', started_at) AS started_local,
+  timezone('Europe/Prague', finished_at) AS finished_local FROM loads"""
+
+# ---- loading -----------------------------------------------------------------------------------------
+
+INCREMENTAL_CURSOR_SQL = """SELECT coalesce(max(b.date), DATE '2024-12-31') AS cursor_date
+FROM price_bars b JOIN loads l ON b.load_id = l.load_id
+WHERE l.finished_at IS NOT NULL AND l.started_at < TIMESTAMPTZ '2026-12-31 00:00:00+00'"""
+
+_LATEST_OF = """SELECT symbol, date, open, high, low, close, adj_close, volume, load_id, row_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY started_at DESC, row_id DESC) AS rn
+  FROM {rows}) t WHERE rn = 1"""
+
+
+def _replay_sql(per_symbol: bool) -> str:
+    part = "PARTITION BY symbol " if per_symbol else ""
+    keys = "load_id, symbol" if per_symbol else "load_id"
+    join_keys = "b.load_id = c.load_id AND b.symbol = c.symbol" if per_symbol else "b.load_id = c.load_id"
+    lm = (
+        "SELECT b.load_id, b.symbol, c.started_at, max(b.date) AS max_date FROM price_bars b JOIN counted c "
+        "ON b.load_id = c.load_id GROUP BY b.load_id, b.symbol, c.started_at"
+        if per_symbol else
+        "SELECT c.load_id, c.started_at, max(b.date) AS max_date FROM counted c LEFT JOIN price_bars b "
+        "ON b.load_id = c.load_id GROUP BY c.load_id, c.started_at"
+    )
+    return f"""WITH counted AS (SELECT load_id, started_at FROM loads WHERE finished_at IS NOT NULL),
+lm AS ({lm}),
+cur AS (SELECT {keys}, started_at, coalesce(max(max_date) OVER ({part}ORDER BY started_at, load_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), timezone('UTC', started_at)::DATE - 730) AS cursor FROM lm),
+kept AS (SELECT b.*, c.started_at FROM price_bars b JOIN cur c ON {join_keys} WHERE b.date >= c.cursor)
+{_LATEST_OF.format(rows="kept")}"""
+
+
+INGEST_PRICE_BARS_SQL = _replay_sql(False)
+INGEST_WITH_SYMBOL_CURSORS_SQL = _replay_sql(True)
+
+STREAM_PRICE_BARS_SQL = f"""WITH counted AS (SELECT load_id, started_at FROM loads WHERE finished_at IS NOT NULL),
+rows AS (SELECT b.*, c.started_at FROM price_bars b JOIN counted c ON b.load_id = c.load_id)
+{_LATEST_OF.format(rows="rows")}"""
+
+FULL_REFRESH_PRICES_SQL = f"""WITH counted AS (SELECT load_id, started_at FROM loads
+  WHERE finished_at IS NOT NULL AND started_at < TIMESTAMPTZ '2026-12-31 00:00:00+00'),
+rows AS (SELECT b.*, c.started_at FROM price_bars b JOIN counted c ON b.load_id = c.load_id
+  WHERE b.date >= DATE '2024-12-31' AND b.date < DATE '2026-12-31')
+{_LATEST_OF.format(rows="rows")}"""
+
+UPSERT_BATCH_SQL = f"""WITH counted AS (SELECT load_id, started_at FROM loads WHERE finished_at IS NOT NULL),
+tr AS (SELECT b.*, c.started_at FROM price_bars b JOIN counted c ON b.load_id = c.load_id
+  WHERE c.started_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'),
+br AS (SELECT b.*, c.started_at FROM price_bars b JOIN counted c ON b.load_id = c.load_id
+  WHERE c.started_at >= TIMESTAMPTZ '2026-07-01 00:00:00+00'),
+t AS ({_LATEST_OF.format(rows="tr")}),
+bt AS ({_LATEST_OF.format(rows="br")})
+SELECT * FROM t WHERE (symbol, date) NOT IN (SELECT (symbol, date) FROM bt)
+UNION ALL SELECT * FROM bt"""
