@@ -519,3 +519,105 @@ t AS ({_LATEST_OF.format(rows="tr")}),
 bt AS ({_LATEST_OF.format(rows="br")})
 SELECT * FROM t WHERE (symbol, date) NOT IN (SELECT (symbol, date) FROM bt)
 UNION ALL SELECT * FROM bt"""
+
+
+def _nn(model: str, source: str, column: str, where: str = "") -> str:
+    cond = f"{column} IS NULL" + (f" AND {where}" if where else "")
+    return (
+        f"SELECT 'not_null' AS kind, '{model}' AS model_name, '{column}' AS column_name, "
+        f"count(*) FILTER (WHERE {cond}) AS failures FROM {source}"
+    )
+
+
+def _uq(model: str, source: str, column: str) -> str:
+    return (
+        f"SELECT 'unique', '{model}', '{column}', (SELECT count(*) FROM (SELECT {column} FROM {source} "
+        f"WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1) t)"
+    )
+
+
+_BUILD_CHECKS = [
+    *[_nn("stg_prices", "staged", c) for c in ["price_date", "open_price", "high_price", "low_price", "close_price",
+                                               "volume_traded", "stock_symbol"]],
+    _nn("stg_companies", "stg_companies", "company_symbol"), _nn("stg_companies", "stg_companies", "company_name"),
+    _nn("stg_runs", "stg_runs", "pipeline_run_id"), _nn("stg_runs", "stg_runs", "pipeline_name"),
+    _nn("int_price_metrics", "panel", "price_date"), _nn("int_price_metrics", "panel", "stock_symbol"),
+    _nn("int_price_metrics", "panel", "daily_return_pct", "prev_close_price IS NOT NULL"),
+    *[_nn("int_trend_metrics", "panel", c) for c in ["price_date", "stock_symbol", "close_price"]],
+    *[_nn("int_volatility_metrics", "panel", c) for c in ["price_date", "stock_symbol"]],
+    *[_nn("dim_company", "dim_company", c) for c in ["company_key", "company_symbol", "company_name"]],
+    *[_nn("dim_sector", "dim_sector", c) for c in ["sector_key", "sector_name"]],
+    *[_nn("fct_daily_performance", "fact", c) for c in ["performance_key", "price_date", "company_key",
+                                                        "stock_symbol", "close_price"]],
+    _uq("stg_companies", "stg_companies", "company_symbol"), _uq("stg_runs", "stg_runs", "pipeline_run_id"),
+    _uq("dim_company", "dim_company", "company_key"), _uq("dim_company", "dim_company", "company_symbol"),
+    _uq("dim_sector", "dim_sector", "sector_key"), _uq("fct_daily_performance", "fact", "performance_key"),
+    "SELECT 'relationships', 'fct_daily_performance', 'company_key', count(*) FROM fact "
+    "WHERE company_key IS NOT NULL AND company_key NOT IN (SELECT company_key FROM dim_company WHERE company_key IS NOT NULL)",
+    "SELECT 'relationships', 'fct_daily_performance', 'sector_key', count(*) FROM fact "
+    "WHERE sector_key IS NOT NULL AND sector_key NOT IN (SELECT sector_key FROM dim_sector WHERE sector_key IS NOT NULL)",
+]
+
+BUILD_AND_CHECK_SQL = f"""WITH {FACT_CTE},
+stg_companies AS (SELECT symbol AS company_symbol, company_name FROM company_profiles),
+stg_runs AS (SELECT run_id AS pipeline_run_id, pipeline_name FROM run_audit),
+dim_company AS (SELECT md5(symbol) AS company_key, symbol AS company_symbol, company_name FROM company_profiles),
+dim_sector AS (SELECT md5(sector) AS sector_key, sector AS sector_name FROM company_profiles
+  WHERE sector IS NOT NULL GROUP BY sector),
+checks AS ({" UNION ALL ".join(_BUILD_CHECKS)})
+SELECT kind, model_name, column_name, failures::BIGINT AS failures,
+  CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM checks"""
+
+
+def _profile_field(key: str, default: str, failed: str, value: str) -> str:
+    return (
+        f"CASE WHEN NOT ok THEN {failed} WHEN json_type(payload, '$.{key}') IS NULL THEN {default} "
+        f"ELSE {value} END"
+    )
+
+
+INGEST_COMPANY_PROFILES_SQL = f"""WITH active AS (SELECT DISTINCT symbol FROM watchlist
+  WHERE added_on <= DATE '2026-12-31' AND (removed_on IS NULL OR removed_on > DATE '2026-12-31')),
+latest AS (SELECT symbol, payload FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol
+    ORDER BY fetched_at DESC, (payload IS NOT NULL) DESC, payload DESC) AS rn FROM profile_payloads) t
+  WHERE rn = 1),
+p AS (SELECT a.symbol, l.payload,
+  coalesce(json_valid(l.payload) AND json_type(l.payload) = 'OBJECT', false) AS ok
+  FROM active a LEFT JOIN latest l ON l.symbol = a.symbol)
+SELECT symbol,
+  {_profile_field('longName', 'symbol', 'symbol', "payload ->> '$.longName'")} AS company_name,
+  {_profile_field('sector', "'Unknown'", "'Unknown'", "payload ->> '$.sector'")} AS sector,
+  {_profile_field('industry', "'Unknown'", "'Unknown'", "payload ->> '$.industry'")} AS industry,
+  {_profile_field('marketCap', '0::BIGINT', '0::BIGINT',
+                  "CASE WHEN json_type(payload, '$.marketCap') IN ('BIGINT', 'UBIGINT') "
+                  "THEN (payload ->> '$.marketCap')::BIGINT END")} AS market_cap,
+  {_profile_field('country', "'US'", "'Unknown'", "payload ->> '$.country'")} AS country,
+  now() AS updated_at
+FROM p"""
+
+
+def load_run_audit_sql(load_id_sql: str = "(SELECT load_id FROM counted ORDER BY started_at DESC, load_id DESC LIMIT 1)") -> str:
+    """Per-symbol audit of one load; run id and run clock are left out (they are the run's own)."""
+    return f"""WITH counted AS (SELECT load_id, started_at FROM loads WHERE finished_at IS NOT NULL),
+L AS (SELECT load_id, started_at, timezone('UTC', started_at)::DATE AS d FROM counted
+  WHERE load_id = {load_id_sql}),
+active AS (SELECT DISTINCT w.symbol FROM watchlist w, L
+  WHERE w.added_on <= L.d AND (w.removed_on IS NULL OR w.removed_on > L.d)),
+err AS (SELECT symbol, arg_min(error_message, (-epoch_us(failed_at), error_message)) AS msg
+  FROM fetch_errors WHERE load_id = (SELECT load_id FROM L) GROUP BY symbol),
+bars AS (SELECT symbol, count(DISTINCT row_id) AS n FROM price_bars
+  WHERE load_id = (SELECT load_id FROM L) GROUP BY symbol),
+reach AS (SELECT max(b.date) AS c FROM price_bars b JOIN counted c ON b.load_id = c.load_id
+  WHERE c.started_at < (SELECT started_at FROM L))
+SELECT 'market_bars' AS pipeline_name, a.symbol,
+  CASE WHEN e.msg IS NOT NULL THEN 0 WHEN coalesce(b.n, 0) > 0 THEN b.n ELSE 0 END AS rows_loaded,
+  CASE WHEN e.msg IS NOT NULL THEN 'failed' WHEN coalesce(b.n, 0) > 0 THEN 'success' ELSE 'no_data' END AS status,
+  e.msg AS error_message,
+  strftime(coalesce((SELECT c FROM reach), (SELECT d FROM L) - 730), '%Y-%m-%d') || ' to ' ||
+    strftime((SELECT d FROM L), '%Y-%m-%d') AS data_date_range
+FROM active a LEFT JOIN err e ON e.symbol = a.symbol LEFT JOIN bars b ON b.symbol = a.symbol"""
+
+
+LOAD_RUN_AUDIT_SQL = load_run_audit_sql()
