@@ -621,3 +621,40 @@ FROM active a LEFT JOIN err e ON e.symbol = a.symbol LEFT JOIN bars b ON b.symbo
 
 
 LOAD_RUN_AUDIT_SQL = load_run_audit_sql()
+
+# ---- extracts ----------------------------------------------------------------------------------------
+
+READ_PRICE_BARS_SQL = f"""WITH {CURRENT_BARS_CTE},
+active AS (SELECT DISTINCT symbol FROM watchlist
+  WHERE added_on <= DATE '2026-06-30' AND (removed_on IS NULL OR removed_on > DATE '2026-06-30'))
+SELECT symbol, date, open, high, low, close, adj_close, volume FROM current_bars
+WHERE symbol IN (SELECT symbol FROM active) AND date >= DATE '2026-01-01' AND date < DATE '2026-07-01'"""
+
+
+def _json_int(path: str) -> str:
+    return f"CASE WHEN json_type(payload, '{path}') IN ('BIGINT', 'UBIGINT') THEN (payload ->> '{path}')::BIGINT END"
+
+
+FLATTEN_PROFILE_PAYLOADS_SQL = f"""SELECT symbol, fetched_at,
+  payload ->> '$.longName' AS long_name, payload ->> '$.shortName' AS short_name,
+  payload ->> '$.sector' AS sector, payload ->> '$.industry' AS industry,
+  {_json_int('$.marketCap')} AS market_cap, payload ->> '$.country' AS country,
+  payload ->> '$.currency' AS currency, {_json_int('$.fullTimeEmployees')} AS full_time_employees,
+  payload ->> '$.website' AS website, payload ->> '$.longBusinessSummary' AS long_business_summary,
+  payload ->> '$.address.city' AS address__city, payload ->> '$.address.zip' AS address__zip,
+  payload ->> '$.address.country' AS address__country
+FROM profile_payloads WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'"""
+
+PROFILE_OFFICERS_SQL = """WITH p AS (SELECT symbol, fetched_at, payload FROM profile_payloads
+  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND json_type(payload, '$.companyOfficers') = 'ARRAY'),
+e AS (SELECT symbol, fetched_at, unnest(range(json_array_length(payload, '$.companyOfficers')::BIGINT)) AS position, payload FROM p)
+SELECT symbol, fetched_at, position::BIGINT AS position,
+  payload ->> ('$.companyOfficers[' || position || '].name') AS name,
+  payload ->> ('$.companyOfficers[' || position || '].title') AS title,
+  CASE WHEN json_type(payload, '$.companyOfficers[' || position || '].age') IN ('BIGINT', 'UBIGINT')
+    THEN (payload ->> ('$.companyOfficers[' || position || '].age'))::BIGINT END AS age
+FROM e WHERE json_type(payload, '$.companyOfficers[' || position || ']') = 'OBJECT'"""
+
+CENTS_TO_DOLLARS_SQL = """SELECT row_id, market_cap,
+  CASE WHEN abs(market_cap) < 100000000000000000 THEN (market_cap::DECIMAL(18,0) * 0.01::DECIMAL(3,2))::DECIMAL(16,2) END AS dollars
+FROM company_profiles"""
