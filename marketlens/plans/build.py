@@ -47,6 +47,18 @@ def build_models(
     fact = attach_company(panel, profiles).select(*_fact_columns(clock))
     write_monthly(fact, fact_path, "price_date")
 
+    return stored_models(spark, out_dir, profiles, run_audit, clock)
+
+
+def stored_models(
+    spark: SparkSession,
+    out_dir: str,
+    profiles: DataFrame,
+    run_audit: DataFrame,
+    clock: Column | None = None,
+) -> dict[str, DataFrame]:
+    """Model frames by name: staging views plus scans of the tables a build wrote to ``out_dir``."""
+    panel = read_table(spark, f"{out_dir}/int_indicators").drop("month_start")
     return {
         "stg_prices": panel.select(*[c for c in staging.STAGED_PRICE_COLUMNS if c != "loaded_at"]),
         "stg_companies": staging.stage_companies(profiles, clock),
@@ -54,9 +66,9 @@ def build_models(
         "int_price_metrics": panel.select(*indicators.PRICE_METRIC_COLUMNS),
         "int_trend_metrics": panel.select(*indicators.TREND_METRIC_COLUMNS),
         "int_volatility_metrics": panel.select(*indicators.VOLATILITY_METRIC_COLUMNS),
-        "dim_company": read_table(spark, dim_company_path, marts.COMPANY_DIMENSION_COLUMNS),
-        "dim_sector": read_table(spark, dim_sector_path, marts.SECTOR_DIMENSION_COLUMNS),
-        "fct_daily_performance": read_table(spark, fact_path, marts.FACT_COLUMNS),
+        "dim_company": read_table(spark, f"{out_dir}/dim_company", marts.COMPANY_DIMENSION_COLUMNS),
+        "dim_sector": read_table(spark, f"{out_dir}/dim_sector", marts.SECTOR_DIMENSION_COLUMNS),
+        "fct_daily_performance": read_table(spark, f"{out_dir}/fct_daily_performance", marts.FACT_COLUMNS),
     }
 
 

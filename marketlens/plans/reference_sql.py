@@ -577,7 +577,7 @@ def _profile_field(key: str, default: str, failed: str, value: str) -> str:
     )
 
 
-INGEST_COMPANY_PROFILES_SQL = f"""WITH active AS (SELECT DISTINCT symbol FROM watchlist
+PROFILE_ROWS_CTE = f"""active AS (SELECT DISTINCT symbol FROM watchlist
   WHERE added_on <= DATE '2026-12-31' AND (removed_on IS NULL OR removed_on > DATE '2026-12-31')),
 latest AS (SELECT symbol, payload FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol
@@ -585,17 +585,20 @@ latest AS (SELECT symbol, payload FROM (
   WHERE rn = 1),
 p AS (SELECT a.symbol, l.payload,
   coalesce(json_valid(l.payload) AND json_type(l.payload) = 'OBJECT', false) AS ok
-  FROM active a LEFT JOIN latest l ON l.symbol = a.symbol)
-SELECT symbol,
+  FROM active a LEFT JOIN latest l ON l.symbol = a.symbol),
+ingested_profiles AS (SELECT symbol,
   {_profile_field('longName', 'symbol', 'symbol', "payload ->> '$.longName'")} AS company_name,
   {_profile_field('sector', "'Unknown'", "'Unknown'", "payload ->> '$.sector'")} AS sector,
   {_profile_field('industry', "'Unknown'", "'Unknown'", "payload ->> '$.industry'")} AS industry,
   {_profile_field('marketCap', '0::BIGINT', '0::BIGINT',
                   "CASE WHEN json_type(payload, '$.marketCap') IN ('BIGINT', 'UBIGINT') "
                   "THEN (payload ->> '$.marketCap')::BIGINT END")} AS market_cap,
-  {_profile_field('country', "'US'", "'Unknown'", "payload ->> '$.country'")} AS country,
-  now() AS updated_at
-FROM p"""
+  {_profile_field('country', "'US'", "'Unknown'", "payload ->> '$.country'")} AS country
+  FROM p)"""
+
+INGEST_COMPANY_PROFILES_SQL = f"""WITH {PROFILE_ROWS_CTE}
+SELECT symbol, company_name, sector, industry, market_cap, country, now() AS updated_at
+FROM ingested_profiles"""
 
 
 def load_run_audit_sql(load_id_sql: str = "(SELECT load_id FROM counted ORDER BY started_at DESC, load_id DESC LIMIT 1)") -> str:
@@ -658,3 +661,22 @@ FROM e WHERE json_type(payload, '$.companyOfficers[' || position || ']') = 'OBJE
 CENTS_TO_DOLLARS_SQL = """SELECT row_id, market_cap,
   CASE WHEN abs(market_cap) < 100000000000000000 THEN (market_cap::DECIMAL(18,0) * 0.01::DECIMAL(3,2))::DECIMAL(16,2) END AS dollars
 FROM company_profiles"""
+
+
+# ---- the weekday run -----------------------------------------------------------------------------------
+
+_REPLAY_CTE = """counted_loads AS (SELECT load_id, started_at FROM loads WHERE finished_at IS NOT NULL),
+lm AS (SELECT c.load_id, c.started_at, max(b.date) AS max_date FROM counted_loads c
+  LEFT JOIN price_bars b ON b.load_id = c.load_id GROUP BY c.load_id, c.started_at),
+cur AS (SELECT load_id, started_at, coalesce(max(max_date) OVER (ORDER BY started_at, load_id
+  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), timezone('UTC', started_at)::DATE - 730) AS cursor FROM lm),
+kept AS (SELECT b.*, c.started_at FROM price_bars b JOIN cur c ON b.load_id = c.load_id WHERE b.date >= c.cursor),
+current_bars AS (""" + _LATEST_OF.format(rows="kept") + ")"
+
+SCHEDULED_DAILY_RUN_SQL = (
+    "WITH " + _REPLAY_CTE + PANEL_CTE[len(CURRENT_BARS_CTE):] + ",\n" + PROFILE_ROWS_CTE + """
+SELECT md5(p.stock_symbol || '-' || strftime(p.price_date, '%Y-%m-%d')) AS performance_key, p.price_date,
+  p.stock_symbol, p.close_price, p.daily_return_pct, p.ma_20, p.volatility_20d, p.volatility_regime,
+  p.trend_signal
+FROM panel p JOIN ingested_profiles c ON p.stock_symbol = c.symbol"""
+)

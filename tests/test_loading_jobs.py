@@ -99,3 +99,19 @@ def test_refresh_fact_after_load_matches_full_comparison(spark, sf001):
         OR a.trend_signal IS DISTINCT FROM b.trend_signal OR a.volatility_regime IS DISTINCT FROM b.volatility_regime"""
     _, want = duck(sql, sf001)
     assert sorted((r["stock_symbol"], r["price_date"]) for r in rows) == sorted(want)
+
+
+def test_scheduled_daily_run_resumes(spark, sf0001):
+    from marketlens.plans.daily_run import STEPS, DailyRun
+
+    root = fresh_workspace(spark, "daily")
+    first = DailyRun(spark, sf0001, root)
+    # A run stopped after the profile step, then started again, ends like an uninterrupted run.
+    first.run(stop_after="replace_profiles")
+    assert first.done_steps() == set(STEPS[:2])
+    result = DailyRun(spark, sf0001, root).run()
+    assert DailyRun(spark, sf0001, root).done_steps() == set(STEPS)
+    assert_matches(result, R.SCHEDULED_DAILY_RUN_SQL, sf0001)
+    audit = spark.read.schema("load_id string, symbol string, status string, rows_loaded bigint, batch bigint").parquet(
+        first.audit_path)
+    assert audit.groupBy("load_id", "symbol").count().where("count > 1").count() == 0
