@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.labels import crossed_above, crossed_below, trend_signal, volatility_regime
-from marketlens.functions.numeric import annualized, percent_change, price_range_pct, rounded_mean, typical_price
+from marketlens.functions.numeric import annualized, percent_change, price_range_pct, typical_price
 
 SYMBOL, DATE = "stock_symbol", "price_date"
 MA_WINDOWS = (20, 50, 200)
@@ -44,6 +44,34 @@ def _last(n: int):
     return _ordered().rowsBetween(-(n - 1), Window.currentRow)
 
 
+def _running() -> Window:
+    return _ordered().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def moving_means(df: DataFrame, column: str, windows: tuple[int, ...], prefix: str = "ma_") -> DataFrame:
+    """Exact rolling means of a ``DECIMAL(18,4)`` column over the last ``n`` rows, to 4 places.
+
+    Spark re-aggregates a sliding frame for every row, so a 200-row mean costs 200 decimal additions
+    per row. Here a running sum and count (one addition per row) minus their values ``n`` rows back
+    give the same frame sums exactly, in whole units of 0.0001; the mean is rounded half away from
+    zero. NULL closes are skipped; a frame without values gives NULL.
+    """
+    w = _ordered()
+    units = (F.col(column) * F.lit(10_000)).cast("decimal(38,0)")
+    running = df.select(
+        "*",
+        F.sum(units).over(_running()).alias("_cum_sum"),
+        F.count(F.col(column)).over(_running()).alias("_cum_n"),
+    )
+    cols = []
+    for n in windows:
+        frame_sum = F.col("_cum_sum") - F.coalesce(F.lag("_cum_sum", n).over(w), F.lit(0).cast("decimal(38,0)"))
+        frame_n = F.col("_cum_n") - F.coalesce(F.lag("_cum_n", n).over(w), F.lit(0))
+        mean_units = F.round(F.try_divide(frame_sum, frame_n), 0)
+        cols.append((mean_units / F.lit(10_000)).try_cast("decimal(18,4)").alias(f"{prefix}{n}"))
+    return running.select("*", *cols).drop("_cum_sum", "_cum_n")
+
+
 def indicator_panel(staged: DataFrame) -> DataFrame:
     """All price, trend and volatility indicators of staged prices in one window pass.
 
@@ -51,10 +79,8 @@ def indicator_panel(staged: DataFrame) -> DataFrame:
     volume_traded`` (others are carried along). Unused indicators are pruned by the optimizer.
     """
     w = _ordered()
-    first = staged.select(
-        "*",
-        F.lag("close_price").over(w).alias("prev_close_price"),
-        *[rounded_mean("close_price", _last(n)).alias(f"ma_{n}") for n in MA_WINDOWS],
+    first = moving_means(staged, "close_price", MA_WINDOWS).select(
+        "*", F.lag("close_price").over(w).alias("prev_close_price")
     )
     second = first.select(
         "*",

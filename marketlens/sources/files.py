@@ -248,3 +248,52 @@ def normalize_vendor_frame(frame: DataFrame, separator: str = "|") -> DataFrame:
             any_value = any_value | F.col(n).isNotNull()
         parts.append(part.where(any_value))
     return union_batches(*parts).select(*BAR_COLUMNS)
+
+
+# ---- live vendor feed ------------------------------------------------------------------------------
+
+FETCH_RESULT = T.StructType(
+    [T.StructField(f.name, f.dataType) for f in PRICE_BARS.fields if f.name not in ("row_id", "load_id")]
+    + [T.StructField("error_message", T.StringType())]
+)
+
+
+def fetch_bars(symbols: DataFrame, fetcher, start: dt.date, end: dt.date) -> DataFrame:
+    """Fetch daily bars for each symbol on the executors with a caller-supplied ``fetcher``.
+
+    ``fetcher(symbol, start, end)`` returns a pandas frame with the bar columns (``symbol, date, open,
+    high, low, close, adj_close, volume``) and may raise. A failing or empty symbol never stops the
+    others: a failure becomes one row with NULL values and its ``error_message``. Land the result once
+    and derive both the bars and the load audit from it.
+    """
+    import pandas as pd
+
+    names = FETCH_RESULT.fieldNames()
+
+    def run(batches):
+        for batch in batches:
+            out = []
+            for symbol in batch["symbol"]:
+                try:
+                    got = fetcher(symbol, start, end)
+                    if got is not None and len(got):
+                        frame = got.assign(symbol=symbol, error_message=None)
+                        out.append(frame.reindex(columns=names))
+                except Exception as exc:  # a vendor failure is data, reported per symbol
+                    out.append(pd.DataFrame([{"symbol": symbol, "error_message": f"{type(exc).__name__}: {exc}"}],
+                                            columns=names))
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    return symbols.select("symbol").distinct().mapInPandas(run, schema=FETCH_RESULT)
+
+
+def missing_keys(keys: DataFrame, records: DataFrame, key: str) -> DataFrame:
+    """Requested keys with no record: the check behind a load that must cover every key."""
+    return join_small(keys.select(key).distinct(), records.select(key).distinct(), key, "left_anti")
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish a model as a temporary view evaluated on each read; returns the frame."""
+    df.createOrReplaceTempView(name)
+    return df

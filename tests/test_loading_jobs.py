@@ -30,7 +30,7 @@ def test_build_and_check_counts(spark, request, which):
 def test_ingest_company_profiles(spark, request, which):
     tables = request.getfixturevalue(which)
     df = ingest.ingest_company_profiles(spark, tables).drop("updated_at")
-    sql = R.INGEST_COMPANY_PROFILES_SQL.replace(",\n  now() AS updated_at", "")
+    sql = f"SELECT * EXCLUDE (updated_at) FROM ({R.INGEST_COMPANY_PROFILES_SQL})"
     assert_matches(df, sql, tables)
 
 
