@@ -27,15 +27,23 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
+def _clustered_by_month(df: DataFrame, date_col: str) -> DataFrame:
+    """Rows grouped by month for a partitioned write, sorted by date inside each file.
+
+    The rebalance hint hashes rows by month but lets adaptive execution split a month that is larger
+    than the advisory partition size, so no single task writes a whole month of a large table.
+    """
+    return with_month(df, date_col).hint("rebalance", MONTH_COLUMN).sortWithinPartitions(MONTH_COLUMN, date_col)
+
+
 def write_monthly(df: DataFrame, path: str, date_col: str, mode: str = "overwrite") -> None:
     """Write a table partitioned by month of ``date_col``, rows clustered by that date."""
-    staged = with_month(df, date_col).repartition(MONTH_COLUMN).sortWithinPartitions(MONTH_COLUMN, date_col)
-    write_table(staged, path, [MONTH_COLUMN], mode)
+    write_table(_clustered_by_month(df, date_col), path, [MONTH_COLUMN], mode)
 
 
 def overwrite_months(df: DataFrame, path: str, date_col: str) -> None:
     """Replace only the month partitions present in ``df``; other months stay as they are."""
-    staged = with_month(df, date_col).repartition(MONTH_COLUMN).sortWithinPartitions(MONTH_COLUMN, date_col)
+    staged = _clustered_by_month(df, date_col)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -115,3 +115,24 @@ def test_scheduled_daily_run_resumes(spark, sf0001):
     audit = spark.read.schema("load_id string, symbol string, status string, rows_loaded bigint, batch bigint").parquet(
         first.audit_path)
     assert audit.groupBy("load_id", "symbol").count().where("count > 1").count() == 0
+
+
+def test_failure_samples_are_real_violations(spark, sf001):
+    import json
+
+    samples = build.check_failure_samples(spark, sf001, n=3).collect()
+    counts = {(r["kind"], r["model_name"], r["column_name"]): r["failures"]
+              for r in build.build_and_check(spark, sf001).collect()}
+    per_check: dict = {}
+    for s in samples:
+        key = (s["kind"], s["model_name"], s["column_name"])
+        per_check.setdefault(key, []).append(s)
+        row = json.loads(s["violating_row"])
+        if s["kind"] == "not_null":
+            assert row.get(s["column_name"]) is None
+        elif s["kind"] == "unique":
+            assert row["row_count"] > 1
+    for key, failures in counts.items():
+        got = per_check.get(key, [])
+        assert len(got) == min(3, failures if key[0] != "unique" else failures)
+        assert sorted(r["sample_rank"] for r in got) == list(range(1, len(got) + 1))
