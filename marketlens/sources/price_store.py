@@ -109,7 +109,11 @@ class PriceStore:
             history = history.drop("symbol")
         cursors = load_cursors(history, self.per_symbol).where(F.col("load_id").isin(ids))
         keys = ["load_id", "symbol"] if self.per_symbol else ["load_id"]
-        rows = batch_bars.join(cursors, keys, "inner").where(F.col("date") >= F.col("cursor"))
+        if self.per_symbol:
+            rows = batch_bars.join(cursors, keys, "inner")
+        else:
+            rows = join_small(batch_bars, cursors, keys, "inner")
+        rows = rows.where(F.col("date") >= F.col("cursor"))
         value_cols = [c for c in PRICE_TABLE_COLUMNS if c not in ("symbol", "date")]
         incoming = latest_per_key(rows, ["symbol", "date"], value_cols + ["started_at"]).withColumnRenamed(
             "started_at", ORDER_COLUMN
@@ -118,7 +122,15 @@ class PriceStore:
         write_table(fresh, self.log_path, mode="append")
 
     def merge(self, incoming: DataFrame) -> None:
-        """Upsert rows carrying ``_started_at`` into the months they touch; latest delivery wins."""
+        """Upsert rows carrying ``_started_at`` into the months they touch; latest delivery wins.
+
+        The incoming rows are landed once in a staging folder (cutting their lineage), the touched
+        months of the stored table are merged with them into a second staging folder, and those
+        months are then swapped in by dynamic partition overwrite. A first write goes straight in.
+        """
+        if not self.exists():
+            overwrite_months(incoming.select(*PRICE_TABLE_COLUMNS, ORDER_COLUMN), self.table_path, "date")
+            return
         token = uuid.uuid4().hex
         landed, merged_path = f"{self.root}/_staging/{token}-in", f"{self.root}/_staging/{token}-out"
         write_table(incoming.select(*PRICE_TABLE_COLUMNS, ORDER_COLUMN), landed)
@@ -126,19 +138,16 @@ class PriceStore:
         # The months the batch touches: at most one value per calendar month.
         months = [r[0] for r in incoming.select(F.trunc("date", "month")).distinct().collect()]
         if months:
-            if self.exists():
-                stored = read_table(self.spark, self.table_path).where(F.col(MONTH_COLUMN).isin(months)).drop(MONTH_COLUMN)
-                value_cols = [c for c in PRICE_TABLE_COLUMNS if c not in ("symbol", "date")] + [ORDER_COLUMN]
-                merged = latest_per_key(
-                    stored.unionByName(incoming).withColumn("started_at", F.col(ORDER_COLUMN)),
-                    ["symbol", "date"],
-                    value_cols,
-                )
-                write_table(merged.select(*PRICE_TABLE_COLUMNS, ORDER_COLUMN), merged_path)
-                overwrite_months(read_table(self.spark, merged_path), self.table_path, "date")
-                _remove_own_folder(self.spark, merged_path)
-            else:
-                overwrite_months(incoming, self.table_path, "date")
+            stored = read_table(self.spark, self.table_path).where(F.col(MONTH_COLUMN).isin(months)).drop(MONTH_COLUMN)
+            value_cols = [c for c in PRICE_TABLE_COLUMNS if c not in ("symbol", "date")] + [ORDER_COLUMN]
+            merged = latest_per_key(
+                stored.unionByName(incoming).withColumn("started_at", F.col(ORDER_COLUMN)),
+                ["symbol", "date"],
+                value_cols,
+            )
+            write_table(merged.select(*PRICE_TABLE_COLUMNS, ORDER_COLUMN), merged_path)
+            overwrite_months(read_table(self.spark, merged_path), self.table_path, "date")
+            _remove_own_folder(self.spark, merged_path)
         _remove_own_folder(self.spark, landed)
 
     # -- replace -------------------------------------------------------------------------------------

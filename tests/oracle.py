@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-CLOCK_COLUMNS = {"loaded_at", "built_at"}
+CLOCK_COLUMNS = {"loaded_at", "built_at", "updated_at"}
 
 
 def duck(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
