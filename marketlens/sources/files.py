@@ -63,6 +63,12 @@ def read_paged_watchlist(spark: SparkSession, path: str) -> DataFrame:
     return pages.select(F.col("symbol").cast("string"), F.to_date(F.col("added_on").cast("string")).alias("added_on"))
 
 
+def replace_load(df: DataFrame, target: str) -> DataFrame:
+    """Replace the table at ``target`` with ``df`` and return a scan of the new table."""
+    df.write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
 # ---- CSV and JDBC ----------------------------------------------------------------------------------
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -136,3 +136,16 @@ def test_failure_samples_are_real_violations(spark, sf001):
         got = per_check.get(key, [])
         assert len(got) == min(3, failures if key[0] != "unique" else failures)
         assert sorted(r["sample_rank"] for r in got) == list(range(1, len(got) + 1))
+
+
+def test_refreshed_fact_equals_full_rebuild(spark, sf0001):
+    from marketlens.operators import marts
+    from marketlens.session import workspace
+    from marketlens.sources.store import read_table
+
+    ingest.refresh_fact_after_load(spark, sf0001)
+    refreshed = read_table(spark, f"{workspace(spark, sf0001, 'refresh')}/fct_daily_performance",
+                           [c for c in marts.FACT_COLUMNS if c != "built_at"])
+    t = Tables(spark, sf0001)
+    full = ingest.fact_for(t.price_bars, t.loads, t.company_profiles).drop("built_at")
+    assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0
