@@ -79,7 +79,9 @@ def test_declarative_replay_equals_store(spark, odd):
     assert_matches(loading.replay_loads(t.price_bars, t.loads, per_symbol=True), R.INGEST_WITH_SYMBOL_CURSORS_SQL, odd)
 
 
-def test_refresh_fact_after_load_matches_full_comparison(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_refresh_fact_after_load_matches_full_comparison(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     changes = ingest.refresh_fact_after_load(spark, sf001)
     rows = changes.collect()
     assert all(r["change"] in ("new", "changed") for r in rows)
@@ -149,3 +151,45 @@ def test_refreshed_fact_equals_full_rebuild(spark, sf0001):
     t = Tables(spark, sf0001)
     full = ingest.fact_for(t.price_bars, t.loads, t.company_profiles).drop("built_at")
     assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0
+
+
+def test_indicator_changes_with_sparse_history(spark):
+    import datetime as dt
+
+    from marketlens.schemas import PRICE_BARS
+
+    # Made-up feed: one symbol with a bar every third day (too few rows inside the day bound) and one
+    # daily symbol; load L2 restates two recent days and adds one.
+    rows, start = [], dt.date(2020, 1, 1)
+    for i in range(600):
+        rows.append((f"a{i:04d}", "L1", "SPARSE", start + dt.timedelta(days=3 * i), 10.0 + i % 7, 11.0 + i % 7, 9.0, 10.0 + (i * 3) % 11, None, 100))
+        rows.append((f"b{i:04d}", "L1", "DAILY", start + dt.timedelta(days=i), 20.0 + i % 5, 21.0 + i % 5, 19.0, 20.0 + (i * 7) % 13, None, 100))
+    last_sparse, last_daily = start + dt.timedelta(days=3 * 599), start + dt.timedelta(days=599)
+    rows += [
+        ("c1", "L2", "SPARSE", last_sparse - dt.timedelta(days=3), 1.0, 2.0, 0.5, 1.5, None, 5),
+        ("c2", "L2", "SPARSE", last_sparse + dt.timedelta(days=1), 1.0, 2.0, 0.5, 1.7, None, 5),
+        ("c3", "L2", "DAILY", last_daily - dt.timedelta(days=1), 1.0, 2.0, 0.5, 1.9, None, 5),
+    ]
+    bars = spark.createDataFrame(rows, PRICE_BARS)
+    loads = spark.createDataFrame(
+        [("L1", "market_bars", dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1, 1), "initial"),
+         ("L2", "market_bars", dt.datetime(2025, 1, 2), dt.datetime(2025, 1, 2, 1), "incremental")],
+        "load_id string, pipeline_name string, started_at timestamp, finished_at timestamp, mode string")
+    us = int(dt.datetime(2025, 1, 2, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    tail = ingest.changed_tail(bars, loads, "L2")
+    # The sparse symbol keeps its whole history (its 600 rows plus the two new ones); the daily one a tail.
+    assert tail.where("symbol = 'SPARSE'").count() == 602 and tail.where("symbol = 'DAILY'").count() < 600
+    got = {(r["stock_symbol"], r["price_date"], r["change"]) for r in ingest.indicator_changes(bars, loads, "L2", us).collect()}
+    before = ingest._panel_for(bars, loads.where("load_id = 'L1'"))
+    after = ingest._panel_for(bars, loads)
+    cols = ingest.CHANGE_COLUMNS
+    b = {(r["stock_symbol"], r["price_date"]): tuple(r[c] for c in cols) for r in before.collect()}
+    want = set()
+    for r in after.collect():
+        k = (r["stock_symbol"], r["price_date"])
+        v = tuple(r[c] for c in cols)
+        if k not in b:
+            want.add((*k, "new"))
+        elif any(not (x == y or (x != x and y != y)) for x, y in zip(v, b[k])):
+            want.add((*k, "changed"))
+    assert got == want and len(want) > 3
