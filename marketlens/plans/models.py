@@ -19,11 +19,13 @@ from marketlens.sources.tables import Tables
 
 
 def current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current bar of every (symbol, date): latest finished load, then greatest row id."""
     t = Tables(spark, tables_dir)
     return current_bars(t.price_bars, t.loads)
 
 
 def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current bars with staged decimal prices, the input of every indicator."""
     return staging.stage_prices(current(spark, tables_dir))
 
 
