@@ -8,6 +8,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from marketlens import __version__
+
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -32,10 +34,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, tables_dir: str, job: str) -> str:
     """Stable folder for the tables a job writes over the inputs in ``tables_dir``.
 
-    The same inputs give the same folder, so a stopped job can resume from what it wrote.
+    The same inputs and library version give the same folder, so a stopped job can resume from what
+    it wrote, while state left by another version of the table layouts is never picked up.
     """
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/marketlens/{tag}/{job}"
+    return f"{checkpoint_root(spark)}/marketlens/v{__version__}/{tag}/{job}"
 
 
 def fresh_workspace(spark: SparkSession, job: str) -> str:
