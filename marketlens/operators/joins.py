@@ -21,11 +21,19 @@ def join_small(
     on,
     how: str = "inner",
     max_rows: int = BROADCAST_ROW_LIMIT,
+    bound: DataFrame | int | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` when its row count is within ``max_rows``.
 
-    Above the limit the planner shuffles both sides (and adaptive execution may still switch to a
-    broadcast at run time from the measured shuffle size).
+    The count is taken on ``small`` itself, or on ``bound`` when the caller knows ``small`` has at
+    most as many rows as ``bound`` (a raw table it was grouped from, such as the load list for a
+    per-load aggregate) or at most ``bound`` rows (a global aggregate has one). This keeps the check
+    from recomputing a side derived from a large table. Above the limit the planner shuffles both
+    sides, and adaptive execution may still switch to a broadcast from the measured shuffle size.
     """
-    side = F.broadcast(small) if fits_broadcast(small, max_rows) else small
+    if isinstance(bound, int):
+        fits = bound <= max_rows
+    else:
+        fits = fits_broadcast(small if bound is None else bound, max_rows)
+    side = F.broadcast(small) if fits else small
     return big.join(side, on, how)

@@ -47,7 +47,7 @@ def orphan_bars_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("bar_count"), F.max("date").alias("last_date")
     )
     profiled = Tables(spark, tables_dir).company_profiles.select("symbol").where(F.col("symbol").isNotNull()).distinct()
-    return join_small(per_symbol, profiled, "symbol", "left_anti")
+    return join_small(per_symbol, profiled, "symbol", "left_anti", bound=Tables(spark, tables_dir).company_profiles)
 
 
 def quarantine_invalid_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +78,9 @@ def symbol_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("bar_count")
     )
     profiled = t.company_profiles.select("symbol").distinct().withColumn("has_profile", F.lit(True))
-    out = join_small(symbols, stats, "symbol", "left")
+    # The per-symbol statistics are derived from all bars; adaptive execution measures them at run
+    # time and broadcasts them when small, instead of computing them twice for a size check.
+    out = symbols.join(stats, "symbol", "left")
     out = join_small(out, profiled, "symbol", "left")
     return out.select(
         "symbol", "first_date", "last_date",
@@ -103,9 +105,11 @@ def stale_symbol_check(spark: SparkSession, tables_dir: str, as_of: dt.date | st
         "_after", F.count(F.lit(1)).over(Window.orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1))
     )
     total = dates.agg(F.count(F.lit(1)).alias("_total"), F.max("date").alias("_m"))
-    rows = join_small(active, last, "symbol", "left")
-    rows = join_small(rows, after.withColumnRenamed("date", "last_date"), "last_date", "left")
-    rows = join_small(rows.withColumn("_one", F.lit(1)), total.withColumn("_one", F.lit(1)), "_one", "inner", max_rows=1)
+    # Per-symbol and per-date sides are derived from all bars: adaptive execution sizes them at run time.
+    rows = active.join(last, "symbol", "left")
+    rows = rows.join(after.withColumnRenamed("date", "last_date"), "last_date", "left")
+    rows = join_small(rows.withColumn("_one", F.lit(1)), total.withColumn("_one", F.lit(1)), "_one", "inner",
+                      max_rows=1, bound=1)
     stale = rows.where(F.col("last_date").isNull() | (F.col("last_date") < F.col("_m")))
     return stale.select(
         "symbol", "last_date",

@@ -20,11 +20,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     machine-local folder would not survive the loss of an executor. A local-mode session without the
     setting gets a fresh folder of its own, which is then recorded in the session.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get(_CHECKPOINT_CONF, None)
+    configured = spark.conf.get(_CHECKPOINT_CONF, None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote (Spark Connect) session has no local context
+        sc = None
+    current = (sc.getCheckpointDir() if sc is not None else None) or configured
     if current:
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError(f"set {_CHECKPOINT_CONF} to a shared folder before running marketlens jobs")
     folder = tempfile.mkdtemp(prefix="marketlens-")
     sc.setCheckpointDir(folder)

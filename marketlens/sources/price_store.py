@@ -112,7 +112,7 @@ class PriceStore:
         if self.per_symbol:
             rows = batch_bars.join(cursors, keys, "inner")
         else:
-            rows = join_small(batch_bars, cursors, keys, "inner")
+            rows = join_small(batch_bars, cursors, keys, "inner", bound=batch_loads)
         rows = rows.where(F.col("date") >= F.col("cursor"))
         value_cols = [c for c in PRICE_TABLE_COLUMNS if c not in ("symbol", "date")]
         incoming = latest_per_key(rows, ["symbol", "date"], value_cols + ["started_at"]).withColumnRenamed(
@@ -162,8 +162,10 @@ class PriceStore:
 
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+    """Delete a staging folder this process created in the same run (kept when out of reach)."""
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote (Spark Connect) session cannot reach the file system API
+        return
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(sc._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -75,3 +75,12 @@ def test_vendor_frame_normalized(spark):
     got = files.normalize_vendor_frame(frame).collect()
     assert [tuple(r) for r in got] == [("AAA", dt.date(2024, 1, 2), 1.0, 2.0, 0.5, 1.5, 1.4, 100)]
     assert F is not None
+
+
+def test_command_line_runs_a_job(spark, sf0001):
+    from marketlens.__main__ import main
+
+    out = fresh_workspace(spark, "cli") + "/breadth"
+    assert main(["reports.market_breadth_daily", sf0001, out]) == 0
+    assert spark.read.parquet(out).count() > 0
+    assert main(["nonsense"]) == 2
