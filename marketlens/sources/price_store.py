@@ -103,7 +103,10 @@ class PriceStore:
             fresh = fresh.select(*LOG_SCHEMA.fieldNames()).unionByName(marker)
         else:
             fresh = fresh.withColumn("symbol", F.lit(None).cast("string"))
-        fresh = fresh.select(*LOG_SCHEMA.fieldNames())
+        # The batch's log rows aggregate its bars; land them once for the cursors and the log append.
+        fresh_path = f"{self.root}/_staging/{uuid.uuid4().hex}-log"
+        write_table(fresh.select(*LOG_SCHEMA.fieldNames()), fresh_path)
+        fresh = read_table(self.spark, fresh_path, schema=LOG_SCHEMA)
         history = self.log().unionByName(fresh)
         if not self.per_symbol:
             history = history.drop("symbol")
@@ -120,6 +123,7 @@ class PriceStore:
         )
         self.merge(incoming)
         write_table(fresh, self.log_path, mode="append")
+        _remove_own_folder(self.spark, fresh_path)
 
     def merge(self, incoming: DataFrame) -> None:
         """Upsert rows carrying ``_started_at`` into the months they touch; latest delivery wins.
