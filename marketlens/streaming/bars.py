@@ -20,7 +20,7 @@ from marketlens.operators.joins import join_small
 from marketlens.schemas import PRICE_BARS, PRICE_TABLE_COLUMNS
 from marketlens.sources.landed import counted_loads, latest_per_key
 from marketlens.sources.price_store import ORDER_COLUMN, PriceStore
-from marketlens.sources.store import read_table, table_exists
+from marketlens.sources.store import table_exists
 
 _VALUES = [c for c in PRICE_TABLE_COLUMNS if c not in ("symbol", "date")]
 AUDIT_STREAM_COLUMNS = ["load_id", "symbol", "status", "rows_loaded"]
