@@ -10,7 +10,7 @@ history rather than by the data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.labels import crossed_above, crossed_below, trend_signal, volatility_regime
@@ -48,28 +48,86 @@ def _running() -> Window:
     return _ordered().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _zero() -> Column:
+    return F.lit(0).cast("decimal(38,0)")
+
+
+def _units(column: str) -> Column:
+    """A ``DECIMAL(18,4)`` value in whole units of 0.0001, exactly."""
+    return (F.col(column) * F.lit(10_000)).cast("decimal(38,0)")
+
+
+def _running_sums(column: str, prefix: str, squares: bool = False) -> list[Column]:
+    """Running unit sum (and sum of squares) and non-NULL count of ``column`` in date order."""
+    cols = [F.sum(_units(column)).over(_running()).alias(f"{prefix}s1")]
+    if squares:
+        cols.append(F.sum(_units(column) * _units(column)).over(_running()).alias(f"{prefix}s2"))
+    cols.append(F.count(F.col(column)).over(_running()).alias(f"{prefix}k"))
+    return cols
+
+
+def _lagged(prefix: str, n: int, squares: bool = False) -> list[Column]:
+    """The running sums ``n`` rows back (zero before the first row of the symbol)."""
+    w = _ordered()
+    names = ["s1", "s2", "k"] if squares else ["s1", "k"]
+    return [
+        F.coalesce(F.lag(f"{prefix}{x}", n).over(w), _zero() if x != "k" else F.lit(0)).alias(f"{prefix}{x}_{n}")
+        for x in names
+    ]
+
+
+def _frame(prefix: str, x: str, n: int) -> Column:
+    return F.col(f"{prefix}{x}") - F.col(f"{prefix}{x}_{n}")
+
+
+def _mean(prefix: str, n: int) -> Column:
+    """Frame mean to 4 places (half away from zero) from running unit sums; NULL for no values."""
+    mean_units = F.round(F.try_divide(_frame(prefix, "s1", n), _frame(prefix, "k", n)), 0)
+    return (mean_units / F.lit(10_000)).try_cast("decimal(18,4)")
+
+
+def _stddev(prefix: str, n: int) -> Column:
+    """Frame sample deviation to 4 places from exact unit sums; NULL below two values."""
+    s1, s2, k = _frame(prefix, "s1", n), _frame(prefix, "s2", n), _frame(prefix, "k", n)
+    spread = (k.cast("decimal(38,0)") * s2 - s1 * s1).cast("double")
+    var_units = spread / (k * (k - 1)).cast("double")
+    return F.when(k >= 2, F.round(F.sqrt(var_units) / F.lit(10_000.0), 4))
+
+
+def _drop_helpers(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_")])
+
+
 def moving_means(df: DataFrame, column: str, windows: tuple[int, ...], prefix: str = "ma_") -> DataFrame:
     """Exact rolling means of a ``DECIMAL(18,4)`` column over the last ``n`` rows, to 4 places.
 
     Spark re-aggregates a sliding frame for every row, so a 200-row mean costs 200 decimal additions
     per row. Here a running sum and count (one addition per row) minus their values ``n`` rows back
     give the same frame sums exactly, in whole units of 0.0001; the mean is rounded half away from
-    zero. NULL closes are skipped; a frame without values gives NULL.
+    zero. NULL values are skipped; a frame without values gives NULL.
     """
-    w = _ordered()
-    units = (F.col(column) * F.lit(10_000)).cast("decimal(38,0)")
-    running = df.select(
+    running = df.select("*", *_running_sums(column, "_m"))
+    lagged = running.select("*", *[c for n in windows for c in _lagged("_m", n)])
+    return _drop_helpers(lagged.select("*", *[_mean("_m", n).alias(f"{prefix}{n}") for n in windows]))
+
+
+def rolling_volatility(df: DataFrame, column: str, windows: tuple[int, ...]) -> DataFrame:
+    """Sample standard deviation and count of a ``DECIMAL(18,4)`` column over the last ``n`` rows.
+
+    Running sums of the values and of their squares, in whole units of 0.0001, minus their values
+    ``n`` rows back give each frame's sums exactly, so ``k * sum(x^2) - sum(x)^2`` is exact and only
+    the final division and square root are floating point; each row costs O(1) instead of a pass over
+    its frame. The deviation is rounded half away from zero to 4 places; NULL below two values.
+    Adds ``volatility_{n}d`` (double) and ``trading_days_{n}d`` (non-NULL count).
+    """
+    running = df.select("*", *_running_sums(column, "_v", squares=True))
+    lagged = running.select("*", *[c for n in windows for c in _lagged("_v", n, squares=True)])
+    out = lagged.select(
         "*",
-        F.sum(units).over(_running()).alias("_cum_sum"),
-        F.count(F.col(column)).over(_running()).alias("_cum_n"),
+        *[c for n in windows for c in (_stddev("_v", n).alias(f"volatility_{n}d"),
+                                        _frame("_v", "k", n).alias(f"trading_days_{n}d"))],
     )
-    cols = []
-    for n in windows:
-        frame_sum = F.col("_cum_sum") - F.coalesce(F.lag("_cum_sum", n).over(w), F.lit(0).cast("decimal(38,0)"))
-        frame_n = F.col("_cum_n") - F.coalesce(F.lag("_cum_n", n).over(w), F.lit(0))
-        mean_units = F.round(F.try_divide(frame_sum, frame_n), 0)
-        cols.append((mean_units / F.lit(10_000)).try_cast("decimal(18,4)").alias(f"{prefix}{n}"))
-    return running.select("*", *cols).drop("_cum_sum", "_cum_n")
+    return _drop_helpers(out)
 
 
 def indicator_panel(staged: DataFrame) -> DataFrame:
@@ -77,36 +135,45 @@ def indicator_panel(staged: DataFrame) -> DataFrame:
 
     Input columns: ``stock_symbol, price_date, open_price, high_price, low_price, close_price,
     volume_traded`` (others are carried along). Unused indicators are pruned by the optimizer.
+    The window functions are arranged in three dependent layers over one partitioning and order:
+    (1) previous close and running sums of the close, (2) running sums of the return and the close
+    sums ``n`` rows back, (3) previous averages and the return sums ``n`` rows back. Every frame is
+    derived from running sums, so each row costs O(1) whatever the window length.
     """
     w = _ordered()
-    first = moving_means(staged, "close_price", MA_WINDOWS).select(
-        "*", F.lag("close_price").over(w).alias("prev_close_price")
-    )
-    second = first.select(
+    layer1 = staged.select("*", F.lag("close_price").over(w).alias("prev_close_price"), *_running_sums("close_price", "_m"))
+    priced = layer1.select(
         "*",
         percent_change("close_price", "prev_close_price").alias("daily_return_pct"),
         percent_change("close_price", "open_price").alias("intraday_change_pct"),
         price_range_pct("high_price", "low_price", "close_price").alias("price_range_pct"),
         typical_price("high_price", "low_price", "close_price").alias("typical_price"),
+    )
+    layer2 = priced.select(
+        "*",
+        *[c for n in MA_WINDOWS for c in _lagged("_m", n)],
+        *_running_sums("daily_return_pct", "_v", squares=True),
+    )
+    averaged = layer2.select("*", *[_mean("_m", n).alias(f"ma_{n}") for n in MA_WINDOWS])
+    layer3 = averaged.select(
+        "*",
         F.lag("ma_20").over(w).alias("_prev_ma_20"),
         F.lag("ma_50").over(w).alias("_prev_ma_50"),
+        *[c for n in VOL_WINDOWS for c in _lagged("_v", n, squares=True)],
     )
-    third = second.select(
+    out = layer3.select(
         "*",
-        *[
-            F.round(F.stddev_samp("daily_return_pct").over(_last(n)), 4).alias(f"volatility_{n}d")
-            for n in VOL_WINDOWS
-        ],
-        *[F.count("daily_return_pct").over(_last(n)).alias(f"trading_days_{n}d") for n in VOL_WINDOWS],
+        *[_stddev("_v", n).alias(f"volatility_{n}d") for n in VOL_WINDOWS],
+        *[_frame("_v", "k", n).alias(f"trading_days_{n}d") for n in VOL_WINDOWS],
     )
-    return third.select(
+    return _drop_helpers(out.select(
         "*",
         crossed_above(F.col("ma_20"), F.col("ma_50"), F.col("_prev_ma_20"), F.col("_prev_ma_50")).alias("golden_cross"),
         crossed_below(F.col("ma_20"), F.col("ma_50"), F.col("_prev_ma_20"), F.col("_prev_ma_50")).alias("death_cross"),
         trend_signal("ma_20", "ma_50", "ma_200").alias("trend_signal"),
-        *[annualized(f"volatility_{n}d").alias(f"annualized_volatility_{n}d") for n in VOL_WINDOWS],
+        *[annualized(F.col(f"volatility_{n}d")).alias(f"annualized_volatility_{n}d") for n in VOL_WINDOWS],
         volatility_regime("volatility_20d").alias("volatility_regime"),
-    ).drop("_prev_ma_20", "_prev_ma_50")
+    ))
 
 
 def price_metrics(staged: DataFrame) -> DataFrame:
