@@ -175,7 +175,6 @@ def test_fused_fact_equals_joined_models(spark, sf001):
 
 
 def test_indicator_plan_has_one_shuffle_and_no_python(spark, sf001):
-    from marketlens.plans import models
     staged = spark.read.parquet(f"{sf001}/price_bars.parquet").select(
         F.col("symbol").alias("stock_symbol"), F.col("date").alias("price_date"),
         *[stage_price(c).alias(f"{c}_price") for c in ["open", "high", "low", "close"]],
@@ -183,7 +182,6 @@ def test_indicator_plan_has_one_shuffle_and_no_python(spark, sf001):
     plan = indicators.indicator_panel(staged)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert models is not None
 
 
 def test_input_order_does_not_matter(spark, sf0001):

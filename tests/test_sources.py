@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from marketlens.sources import files
 from marketlens.session import fresh_workspace
@@ -74,7 +73,6 @@ def test_vendor_frame_normalized(spark):
         "`Close|BBB` double, `Adj Close|BBB` double, `Volume|BBB` bigint")
     got = files.normalize_vendor_frame(frame).collect()
     assert [tuple(r) for r in got] == [("AAA", dt.date(2024, 1, 2), 1.0, 2.0, 0.5, 1.5, 1.4, 100)]
-    assert F is not None
 
 
 def test_command_line_runs_a_job(spark, sf0001):
