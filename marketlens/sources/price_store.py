@@ -23,11 +23,12 @@ from marketlens.operators.loading import load_cursors, load_max_dates
 from marketlens.schemas import PRICE_TABLE_COLUMNS
 from marketlens.sources.landed import counted_loads, latest_per_key
 from marketlens.sources.store import (
-    MONTH_COLUMN,
-    overwrite_months,
+    PERIOD_COLUMNS,
+    overwrite_periods,
+    period_of,
     read_table,
     table_exists,
-    write_monthly,
+    write_periods,
     write_table,
 )
 
@@ -45,10 +46,17 @@ LOG_SCHEMA = T.StructType(
 class PriceStore:
     """A price table at ``root/prices`` with its applied-load log at ``root/applied_loads``."""
 
-    def __init__(self, spark: SparkSession, root: str, per_symbol: bool = False):
+    def __init__(self, spark: SparkSession, root: str, per_symbol: bool = False, period: str = "month"):
+        """``period`` is the partition granularity: ``month`` (default) or ``day``.
+
+        With ``day`` a daily load rewrites only the days it touches, which keeps upserts small when a
+        month of the market is large.
+        """
         self.spark = spark
         self.root = root.rstrip("/")
         self.per_symbol = per_symbol
+        self.period = period
+        self.period_column = PERIOD_COLUMNS[period]
         self.table_path = f"{self.root}/prices"
         self.log_path = f"{self.root}/applied_loads"
 
@@ -59,7 +67,7 @@ class PriceStore:
         return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def table(self) -> DataFrame:
-        """The stored rows in the price-table layout."""
+        """The stored rows in the price-table layout (partition column dropped)."""
         return read_table(self.spark, self.table_path).select(*PRICE_TABLE_COLUMNS)
 
     def exists(self) -> bool:
@@ -133,16 +141,20 @@ class PriceStore:
         months are then swapped in by dynamic partition overwrite. A first write goes straight in.
         """
         if not self.exists():
-            overwrite_months(incoming.select(*PRICE_TABLE_COLUMNS, ORDER_COLUMN), self.table_path, "date")
+            overwrite_periods(incoming.select(*PRICE_TABLE_COLUMNS, ORDER_COLUMN), self.table_path, "date", self.period)
             return
         token = uuid.uuid4().hex
         landed, merged_path = f"{self.root}/_staging/{token}-in", f"{self.root}/_staging/{token}-out"
         write_table(incoming.select(*PRICE_TABLE_COLUMNS, ORDER_COLUMN), landed)
         incoming = read_table(self.spark, landed)
-        # The months the batch touches: at most one value per calendar month.
-        months = [r[0] for r in incoming.select(F.trunc("date", "month")).distinct().collect()]
+        # The periods the batch touches: at most one value per calendar month (or day).
+        months = [r[0] for r in incoming.select(period_of(F.col("date"), self.period)).distinct().collect()]
         if months:
-            stored = read_table(self.spark, self.table_path).where(F.col(MONTH_COLUMN).isin(months)).drop(MONTH_COLUMN)
+            stored = (
+                read_table(self.spark, self.table_path)
+                .where(F.col(self.period_column).isin(months))
+                .drop(self.period_column)
+            )
             value_cols = [c for c in PRICE_TABLE_COLUMNS if c not in ("symbol", "date")] + [ORDER_COLUMN]
             merged = latest_per_key(
                 stored.unionByName(incoming).withColumn("started_at", F.col(ORDER_COLUMN)),
@@ -150,7 +162,7 @@ class PriceStore:
                 value_cols,
             )
             write_table(merged.select(*PRICE_TABLE_COLUMNS, ORDER_COLUMN), merged_path)
-            overwrite_months(read_table(self.spark, merged_path), self.table_path, "date")
+            overwrite_periods(read_table(self.spark, merged_path), self.table_path, "date", self.period)
             _remove_own_folder(self.spark, merged_path)
         _remove_own_folder(self.spark, landed)
 
@@ -160,7 +172,7 @@ class PriceStore:
         staged = rows.withColumnRenamed("started_at", ORDER_COLUMN).select(*PRICE_TABLE_COLUMNS, ORDER_COLUMN)
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
         write_table(staged, staging)
-        write_monthly(read_table(self.spark, staging), self.table_path, "date")
+        write_periods(read_table(self.spark, staging), self.table_path, "date", self.period)
         write_table(log_rows.select(*LOG_SCHEMA.fieldNames()), self.log_path)
         _remove_own_folder(self.spark, staging)
 

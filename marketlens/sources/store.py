@@ -8,11 +8,18 @@ rows, which is what makes the jobs resumable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 MONTH_COLUMN = "month_start"
+DAY_COLUMN = "day"
+PERIOD_COLUMNS = {"month": MONTH_COLUMN, "day": DAY_COLUMN}
+
+
+def period_of(date: Column, period: str) -> Column:
+    """The partition value of a date: the first day of its month, or the day itself."""
+    return F.trunc(date, "month") if period == "month" else date
 
 
 def with_month(df: DataFrame, date_col: str) -> DataFrame:
@@ -43,11 +50,31 @@ def write_monthly(df: DataFrame, path: str, date_col: str, mode: str = "overwrit
 
 def overwrite_months(df: DataFrame, path: str, date_col: str) -> None:
     """Replace only the month partitions present in ``df``; other months stay as they are."""
-    staged = _clustered_by_month(df, date_col)
+    overwrite_periods(df, path, date_col, "month")
+
+
+def write_periods(df: DataFrame, path: str, date_col: str, period: str = "month") -> None:
+    """Replace the whole table with ``df`` partitioned by month (or day) of ``date_col``."""
+    column = PERIOD_COLUMNS[period]
+    staged = df.withColumn(column, period_of(F.col(date_col), period)).hint("rebalance", column)
+    write_table(staged.sortWithinPartitions(column, date_col), path, [column])
+
+
+def overwrite_periods(df: DataFrame, path: str, date_col: str, period: str = "month") -> None:
+    """Replace only the month (or day) partitions present in ``df``; the others stay as they are.
+
+    Rows are rebalanced by partition value, so adaptive execution splits a large period across tasks.
+    """
+    column = PERIOD_COLUMNS[period]
+    staged = (
+        df.withColumn(column, period_of(F.col(date_col), period))
+        .hint("rebalance", column)
+        .sortWithinPartitions(column, date_col)
+    )
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH_COLUMN)
+        .partitionBy(column)
         .parquet(path)
     )
 

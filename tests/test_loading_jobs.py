@@ -193,3 +193,15 @@ def test_indicator_changes_with_sparse_history(spark):
         elif any(not (x == y or (x != x and y != y)) for x, y in zip(v, b[k])):
             want.add((*k, "changed"))
     assert got == want and len(want) > 3
+
+
+def test_day_partitioned_store_equals_month_store(spark, sf0001):
+    t = Tables(spark, sf0001)
+    month = PriceStore(spark, fresh_workspace(spark, "by-month"))
+    day = PriceStore(spark, fresh_workspace(spark, "by-day"), period="day")
+    first = t.loads.orderBy("started_at").limit(2000)
+    for store in (month, day):
+        store.apply(t.price_bars, first)
+        store.apply(t.price_bars, t.loads, max_loads=500)
+    assert _canon(day.table().collect()) == _canon(month.table().collect())
+    assert_matches(day.table(), R.INGEST_PRICE_BARS_SQL, sf0001)
