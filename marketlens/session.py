@@ -21,11 +21,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     setting gets a fresh folder of its own, which is then recorded in the session.
     """
     configured = spark.conf.get(_CHECKPOINT_CONF, None)
+    if configured:  # used as it is: the folder a session derives from it is new in every session
+        return configured.rstrip("/")
     try:
         sc = spark.sparkContext
     except Exception:  # a remote (Spark Connect) session has no local context
         sc = None
-    current = (sc.getCheckpointDir() if sc is not None else None) or configured
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current.rstrip("/")
     if sc is None or not sc.master.startswith("local"):
