@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Hashable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,7 +38,7 @@ class Remembered(dict):
     The limit bounds memory only; a forgotten value is computed again.
     """
 
-    def __init__(self, compute: Callable, limit: int = 300_000):
+    def __init__(self, compute: Callable, limit: int = 700_000):
         super().__init__()
         self._compute, self._limit = compute, limit
 
@@ -46,3 +47,8 @@ class Remembered(dict):
             self.clear()
         value = self[key] = self._compute(key)
         return value
+
+
+def tokenizer_file(name: str) -> str:
+    """``name`` below the folder that TOKENIZER_DIR names; an absolute path stays as it is."""
+    return os.path.join(os.environ.get("TOKENIZER_DIR", ""), name)
