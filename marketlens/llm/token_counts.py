@@ -49,7 +49,9 @@ class PieceCounts:
         return sum([n * counts[pre_token] for pre_token, n in frequencies.items()])
 
 
-_piece_counts = lru_cache(maxsize=2)(PieceCounts)
+@lru_cache(maxsize=2)
+def _piece_counts(path: str) -> PieceCounts:
+    return PieceCounts(path)
 
 
 def count_tokens(docs: DataFrame, model_file: str | None = None) -> DataFrame:
