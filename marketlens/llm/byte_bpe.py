@@ -186,12 +186,17 @@ def decode(encoded: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
     return encoded.withColumn("decoded", joined("ids"))
 
 
-def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Encode every document, decode the ids again, and report counts and digests of both."""
-    docs = read_documents(spark, tables_dir).select("doc_id", "text")
-    return decode(encode(docs).drop("text")).select(
+def encoded_texts(docs: DataFrame) -> DataFrame:
+    """Per document its token ids, their number, and digests of the ids and of the text decoded from them."""
+    return decode(encode(docs.select("doc_id", "text")).drop("text")).select(
         "doc_id",
+        "ids",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document, decode the ids again, and report counts and digests of both."""
+    return encoded_texts(read_documents(spark, tables_dir)).drop("ids")

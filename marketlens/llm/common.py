@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Hashable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,3 +53,14 @@ class Remembered(dict):
 def tokenizer_file(name: str) -> str:
     """``name`` below the folder that TOKENIZER_DIR names; an absolute path stays as it is."""
     return os.path.join(os.environ.get("TOKENIZER_DIR", ""), name)
+
+
+def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash for each run of ``width`` neighbouring values."""
+    size = max(0, len(values) - width + 1)
+    total, odd = np.zeros(size, np.uint64), np.uint64(0x9E3779B97F4A7C15)
+    with np.errstate(over="ignore"):
+        for i in range(width if size else 0):
+            total = (total ^ (total >> np.uint64(29))) * odd + values[i : i + size].astype(np.uint64)
+        total = (total ^ (total >> np.uint64(32))) * odd
+    return total ^ (total >> np.uint64(29))

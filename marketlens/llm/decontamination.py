@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import Remembered, read_documents, text_or_empty
+from marketlens.llm.common import Remembered, read_documents, rolling_hashes, text_or_empty
 
 WINDOW = 6  # template words compared at once
 _RUN = 6  # of so many windows in a row at least one is looked up
@@ -26,7 +26,6 @@ _NUMBER, _UNIT, _NAME = 1, 2, 3
 #: Units of measure and money, which become placeholders like the numbers that they go with.
 _UNITS = frozenset("mm cm m km in ft mi mg g kg lb oz ml l s min h hours minutes days years usd eur dollars euros %".split())
 _TRIM = re.compile(r"^\W+|\W+$")
-_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _template_word(raw: str) -> int:
@@ -52,18 +51,6 @@ def template(text: str | None, known: dict[str, int]) -> np.ndarray:
     return np.where(inside & (marked & 2 > 0) & (value > _NAME), _NAME, value)
 
 
-def windows(words: np.ndarray) -> np.ndarray:
-    """A hash for each window of template words."""
-    if len(words) < WINDOW:
-        return np.zeros(0, np.uint64)
-    total, size = np.zeros(len(words) - WINDOW + 1, np.uint64), len(words) - WINDOW + 1
-    with np.errstate(over="ignore"):
-        for i in range(WINDOW):
-            total = (total ^ (total >> np.uint64(29))) * _ODD + words[i : i + size].astype(np.uint64)
-        total = (total ^ (total >> np.uint64(32))) * _ODD
-    return total ^ (total >> np.uint64(29))
-
-
 def _chosen(hashes: np.ndarray) -> np.ndarray:
     """Places of the smallest hash of every run of windows: few places, the same ones in any copy."""
     if len(hashes) <= _RUN:
@@ -81,7 +68,7 @@ def _keys(table: DataFrame, key: str, every: bool) -> DataFrame:
             for first in range(0, len(batch), 500):
                 part, found = batch.iloc[first : first + 500], []
                 for text in part["text"]:
-                    hashes = windows(template(text, known))
+                    hashes = rolling_hashes(template(text, known), WINDOW)
                     places = np.arange(len(hashes)) if every else _chosen(hashes)
                     found.append((hashes[places].astype(np.int64), places))
                 yield pd.DataFrame({

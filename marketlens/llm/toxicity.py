@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.common import Remembered, read_documents, text_or_empty
 
 #: Labelled rows that the model is fitted on; the fit runs on the driver, so this bounds its memory.
-TRAINING_ROWS = 5000
+TRAINING_ROWS = 4000
 THRESHOLD = 0.3
 BUCKETS, WIDTH = 2**19, 4
 _EPOCHS, _RATE, _PRIOR = 10, 2.0, 0.01
@@ -59,7 +59,7 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(logit, -30, 30))))
 
 
-def _bag(text: str, parts: dict[str, list[int]]) -> tuple[np.ndarray, np.ndarray]:
+def _bag(text: str, parts: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of a text and the weight of each in the average over its words."""
     counts = Counter(words(text))
     buckets = [parts[word] for word in counts]
@@ -85,7 +85,7 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """
     if not texts:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), -10.0)
-    parts = Remembered(subwords)
+    parts = Remembered(lambda word: np.array(subwords(word), np.int32))
     bags = [_bag(text, parts) for text in texts]
     met = _telling([used for used, _ in bags], np.array(toxic))
     bags = [(used[met[used]], weight[met[used]]) for used, weight in bags]
@@ -131,8 +131,8 @@ def held_out():
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``toxicity`` (0 to 1), from the whole text; NULL counts as the empty text."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel, into: str = "toxicity") -> DataFrame:
+    """``docs`` with the score (0 to 1) of the whole text in column ``into``; NULL counts as the empty text."""
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -140,7 +140,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for texts in batches:
             yield texts.map(lambda text: model.score(text, pulls)).astype("float64")
 
-    return docs.withColumn("toxicity", scored(text_or_empty()))
+    return docs.withColumn(into, scored(text_or_empty()))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
