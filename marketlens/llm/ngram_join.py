@@ -157,21 +157,21 @@ def _partners(prefixes: DataFrame, few: bool) -> DataFrame:
 
 
 def _links(fragments: DataFrame) -> DataFrame:
-    """Rows (set_id, component) of all sets in ``fragments``."""
-    sets = fragments.where("fragment = 0").select("set_id")
-    groups, links = sets.withColumn("component", F.col("set_id")), None
+    """Rows (set_id, component) of the sets that are linked; all others are groups of their own."""
+    groups = fragments.where("fragment = 0").select("set_id", F.col("set_id").alias("component"))
+    links = joined = groups.limit(0)
     for step in range(_ROUNDS + 1):
         prefixes = stored(_open_prefixes(fragments, groups), "ngram_join")
         if prefixes.isEmpty():
             break
+        # A set without a possible partner now never gets one later, nor is it a partner of others.
+        opened = prefixes.select("set_id").distinct()
+        fragments = stored(fragments.join(opened, "set_id", "left_semi"), "ngram_join")
         found = stored(_similar(_partners(prefixes, few=step < _ROUNDS), fragments), "ngram_join")
-        links = found if links is None else links.union(found)
-        joined = components(links).withColumnRenamed("node", "set_id")
-        groups = stored(
-            sets.join(joined, "set_id", "left").select("set_id", F.coalesce("component", "set_id").alias("component")),
-            "ngram_join",
-        )
-    return groups
+        links = found if step == 0 else links.union(found)
+        joined = stored(components(links).withColumnRenamed("node", "set_id"), "ngram_join")
+        groups = opened.join(joined, "set_id", "left").select("set_id", F.coalesce("component", "set_id").alias("component"))
+    return joined
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
