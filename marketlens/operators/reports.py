@@ -31,7 +31,7 @@ def sector_daily_performance(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("stocks"),
         _count_if(ret > 0).alias("advancers"),
         _count_if(ret < 0).alias("decliners"),
-        F.avg(ret).cast("double").alias("mean_return_pct"),
+        F.avg(ret.cast("double")).alias("mean_return_pct"),
         F.sum("volume_traded").alias("total_volume"),
     )
 
@@ -44,7 +44,7 @@ def market_breadth_daily(panel: DataFrame) -> DataFrame:
         _count_if(ret > 0).alias("advancers"),
         _count_if(ret < 0).alias("decliners"),
         _count_if(ret == 0).alias("unchanged"),
-        F.avg(ret).cast("double").alias("mean_return_pct"),
+        F.avg(ret.cast("double")).alias("mean_return_pct"),
     )
 
 
@@ -105,7 +105,7 @@ def sharpe_ratios(panel: DataFrame, periods: int = 252) -> DataFrame:
     ret = F.col("daily_return_pct")
     agg = panel.groupBy("stock_symbol").agg(
         F.count(ret).alias("return_days"),
-        F.avg(ret).cast("double").alias("mean_return_pct"),
+        F.avg(ret.cast("double")).alias("mean_return_pct"),
         F.stddev_samp(ret).alias("stdev_return_pct"),
     )
     sd = F.col("stdev_return_pct")

@@ -56,7 +56,7 @@ def quarantine_invalid_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean, failures = quality.quarantine_split(current(spark, tables_dir))
     write_monthly(clean.select(*PRICE_TABLE_COLUMNS), f"{out}/price_table", "date")
     write_monthly(failures, f"{out}/quarantine", "date")
-    return read_table(spark, f"{out}/quarantine", ["symbol", "date", "column_name"])
+    return read_table(spark, f"{out}/quarantine", ["symbol", "date", "column_name"], failures.schema)
 
 
 def data_freshness(spark: SparkSession, tables_dir: str, as_of: dt.date | str = dt.date(2026, 12, 31)) -> DataFrame:

@@ -40,7 +40,9 @@ class DailyRun:
         self.t = Tables(spark, tables_dir)
         self.root = root.rstrip("/")
         self.as_of = as_of
-        self.key = as_of.isoformat()
+        # A load that finishes after an earlier run of the day starts the steps anew.
+        finished = counted_loads(self.t.loads).agg(F.count(F.lit(1)), F.max("load_id")).first()
+        self.key = f"{as_of.isoformat()}/{finished[0]}/{finished[1]}"
         self.steps_path = f"{self.root}/_steps"
         self.prices = PriceStore(spark, f"{self.root}/prices")
         self.profiles_path = f"{self.root}/company_profiles"

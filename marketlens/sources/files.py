@@ -52,8 +52,11 @@ def read_profile_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_paged_json(spark: SparkSession, path: str, predicate: Column | None = None) -> DataFrame:
-    """Concatenate JSON pages (each file one array of records) and keep records matching ``predicate``."""
-    df = spark.read.option("multiLine", True).option("mode", "FAILFAST").json(path)
+    """Concatenate JSON pages and keep the records matching ``predicate``.
+
+    Each line of the files is one page, an array of records. A page spread over lines fails the load.
+    """
+    df = spark.read.option("mode", "FAILFAST").json(path)
     return df.where(predicate) if predicate is not None else df
 
 
