@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from marketlens.session import fresh_workspace
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents table below ``tables_dir``."""
@@ -26,10 +28,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once to a new table in the shared folder and read back.
 
     Several later steps can then read it without repeating the work, and lost executors cost nothing.
+    The shuffle files behind it are freed at once instead of when the driver next collects garbage.
     """
     spark = df.sparkSession
     path = fresh_workspace(spark, job)
-    df.write.parquet(path)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
