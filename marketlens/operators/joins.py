@@ -1,39 +1,16 @@
-"""Joins whose small side is broadcast only after its size has been checked."""
+"""Joins to a side that is usually small, planned by bytes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension-like side is broadcast when it has at most this many rows. Loads (one per run),
-# profiles and watchlists (one per symbol) stay far below it; beyond it the join shuffles both sides.
-BROADCAST_ROW_LIMIT = 2_000_000
 
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", one_row: bool = False) -> DataFrame:
+    """Join ``big`` to ``small``, a side such as the load list, the profiles or a watchlist.
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-    bound: DataFrame | int | None = None,
-) -> DataFrame:
-    """Join ``big`` to ``small``, broadcasting ``small`` when its row count is within ``max_rows``.
-
-    The count is taken on ``small`` itself, or on ``bound`` when the caller knows ``small`` has at
-    most as many rows as ``bound`` (a raw table it was grouped from, such as the load list for a
-    per-load aggregate) or at most ``bound`` rows (a global aggregate has one). This keeps the check
-    from recomputing a side derived from a large table. Above the limit the planner shuffles both
-    sides, and adaptive execution may still switch to a broadcast from the measured shuffle size.
+    Spark broadcasts ``small`` when its size in bytes is within the session's broadcast threshold, known
+    from its files or, with adaptive execution, measured after its shuffle; otherwise both sides are
+    shuffled. Only a side with ``one_row``, such as an aggregate over a whole table, is always broadcast.
     """
-    if isinstance(bound, int):
-        fits = bound <= max_rows
-    else:
-        fits = fits_broadcast(small if bound is None else bound, max_rows)
-    side = F.broadcast(small) if fits else small
-    return big.join(side, on, how)
+    return big.join(F.broadcast(small) if one_row else small, on, how)

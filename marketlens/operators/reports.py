@@ -186,7 +186,7 @@ def sector_allocation(profiles: DataFrame) -> DataFrame:
         F.sum(F.col("market_cap").cast("decimal(38,0)")).cast("decimal(38,0)").alias("total_market_cap"),
     )
     grand = rows.agg(F.sum(F.col("market_cap").cast("decimal(38,0)")).alias("_grand")).withColumn("_one", F.lit(1))
-    joined = join_small(per_sector.withColumn("_one", F.lit(1)), grand, "_one", "inner", max_rows=1, bound=1)
+    joined = join_small(per_sector.withColumn("_one", F.lit(1)), grand, "_one", "inner", one_row=True)
     share = F.when(
         F.col("_grand") != 0,
         F.col("total_market_cap").cast("double") / F.col("_grand").cast("double") * 100,

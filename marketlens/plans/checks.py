@@ -47,7 +47,7 @@ def orphan_bars_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("bar_count"), F.max("date").alias("last_date")
     )
     profiled = Tables(spark, tables_dir).company_profiles.select("symbol").where(F.col("symbol").isNotNull()).distinct()
-    return join_small(per_symbol, profiled, "symbol", "left_anti", bound=Tables(spark, tables_dir).company_profiles)
+    return join_small(per_symbol, profiled, "symbol", "left_anti")
 
 
 def quarantine_invalid_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def stale_symbol_check(spark: SparkSession, tables_dir: str, as_of: dt.date | st
     rows = active.join(last, "symbol", "left")
     rows = rows.join(after.withColumnRenamed("date", "last_date"), "last_date", "left")
     rows = join_small(rows.withColumn("_one", F.lit(1)), total.withColumn("_one", F.lit(1)), "_one", "inner",
-                      max_rows=1, bound=1)
+                      one_row=True)
     stale = rows.where(F.col("last_date").isNull() | (F.col("last_date") < F.col("_m")))
     return stale.select(
         "symbol", "last_date",

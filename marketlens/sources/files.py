@@ -38,8 +38,14 @@ PROFILE_RECORD = T.StructType(
 
 
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType = PROFILE_RECORD) -> DataFrame:
-    """Newline-delimited JSON objects with a declared schema; any malformed line fails the load."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    """Newline-delimited JSON objects with a declared schema.
+
+    A line that is malformed or holds anything but one object fails the load; blank lines are skipped.
+    """
+    text = F.trim(F.col("value"), F.lit(" \t\r"))
+    checked = F.when(text.startswith("{"), text).otherwise(F.raise_error(F.concat(F.lit("not a JSON object: "), F.substring(text, 1, 80))))
+    lines = spark.read.text(path).where(text != "")
+    return lines.select(F.from_json(checked, schema, {"mode": "FAILFAST"}).alias("_record")).select("_record.*")
 
 
 def read_profile_json(spark: SparkSession, path: str) -> DataFrame:
@@ -237,7 +243,7 @@ def normalize_vendor_frame(frame: DataFrame, separator: str = "|") -> DataFrame:
     Keeps the first level as the field name, lower-cased with ``adj close`` renamed ``adj_close``,
     adds the symbol from the second level and cuts the timestamp to a date. Rows where a symbol has
     no values at all (the vendor's padding for days it did not trade) are dropped. The header is
-    schema metadata, so the reshaping is one narrow select per symbol, without a shuffle.
+    schema metadata, so the reshaping is one pass over the frame, without a shuffle.
     """
     time_col = next(c for c in frame.columns if separator not in c)
     by_symbol: dict[str, dict[str, str]] = {}
@@ -245,18 +251,15 @@ def normalize_vendor_frame(frame: DataFrame, separator: str = "|") -> DataFrame:
         if separator in c:
             field, symbol = c.split(separator, 1)
             by_symbol.setdefault(symbol, {})[VENDOR_FIELDS.get(field.strip().lower(), field.strip().lower())] = c
-    parts = []
-    for symbol, fields in sorted(by_symbol.items()):
-        values = [
-            (F.col(f"`{fields[n]}`") if n in fields else F.lit(None)).cast(BAR_TYPES[n]).alias(n)
-            for n in ["open", "high", "low", "close", "adj_close", "volume"]
-        ]
-        part = frame.select(F.lit(symbol).alias("symbol"), F.to_date(F.col(f"`{time_col}`")).alias("date"), *values)
-        any_value = F.lit(False)
-        for n in ["open", "high", "low", "close", "adj_close", "volume"]:
-            any_value = any_value | F.col(n).isNotNull()
-        parts.append(part.where(any_value))
-    return union_batches(*parts).select(*BAR_COLUMNS)
+    names = [c for c in BAR_COLUMNS if c not in ("symbol", "date")]
+
+    def bar(symbol: str, fields: dict[str, str]) -> Column:
+        values = [(F.col(f"`{fields[n]}`") if n in fields else F.lit(None)).cast(BAR_TYPES[n]).alias(n) for n in names]
+        return F.struct(F.lit(symbol).alias("symbol"), *values)
+
+    bars = F.inline(F.array(*[bar(symbol, fields) for symbol, fields in sorted(by_symbol.items())]))
+    any_value = F.coalesce(*[F.col(n).cast("string") for n in names]).isNotNull()
+    return frame.select(F.to_date(F.col(f"`{time_col}`")).alias("date"), bars).where(any_value).select(*BAR_COLUMNS)
 
 
 # ---- live vendor feed ------------------------------------------------------------------------------

@@ -6,8 +6,9 @@ repaired by running again: the same loads are applied with the same cursors, and
 (latest ``started_at``, then greatest ``row_id``, kept in a hidden column) makes a second
 application change nothing. Only the months that incoming rows touch are rewritten.
 
-Writes are single-writer and not atomic across partitions; the log entry of a load is appended only
-after its rows are in the table.
+Writes are single-writer. Merged months are complete in a staging folder, and noted in a swap log, before
+they replace the stored ones; a swap that a stop interrupted is repeated by the next run. The log entry of a
+load is appended only after its rows are in the table.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("max_date", T.DateType()),
     ]
 )
+SWAP_SCHEMA = "token string, finished boolean"
 
 
 class PriceStore:
@@ -59,6 +61,7 @@ class PriceStore:
         self.period_column = PERIOD_COLUMNS[period]
         self.table_path = f"{self.root}/prices"
         self.log_path = f"{self.root}/applied_loads"
+        self.swaps_path = f"{self.root}/swaps"
 
     # -- state ---------------------------------------------------------------------------------------
     def log(self) -> DataFrame:
@@ -84,6 +87,7 @@ class PriceStore:
 
         Returns the number of loads applied. Repeated calls continue where the last one stopped.
         """
+        self.finish_swaps()
         applied = 0
         while True:
             pending = self.pending_loads(loads).orderBy("started_at", "load_id")
@@ -123,7 +127,7 @@ class PriceStore:
         if self.per_symbol:
             rows = batch_bars.join(cursors, keys, "inner")
         else:
-            rows = join_small(batch_bars, cursors, keys, "inner", bound=batch_loads)
+            rows = join_small(batch_bars, cursors, keys)
         rows = rows.where(F.col("date") >= F.col("cursor"))
         value_cols = [c for c in PRICE_TABLE_COLUMNS if c not in ("symbol", "date")]
         incoming = latest_per_key(rows, ["symbol", "date"], value_cols + ["started_at"]).withColumnRenamed(
@@ -140,11 +144,12 @@ class PriceStore:
         months of the stored table are merged with them into a second staging folder, and those
         months are then swapped in by dynamic partition overwrite. A first write goes straight in.
         """
+        self.finish_swaps()
         if not self.exists():
             overwrite_periods(incoming.select(*PRICE_TABLE_COLUMNS, ORDER_COLUMN), self.table_path, "date", self.period)
             return
         token = uuid.uuid4().hex
-        landed, merged_path = f"{self.root}/_staging/{token}-in", f"{self.root}/_staging/{token}-out"
+        landed, merged_path = f"{self.root}/_staging/{token}-in", self._merged_path(token)
         write_table(incoming.select(*PRICE_TABLE_COLUMNS, ORDER_COLUMN), landed)
         incoming = read_table(self.spark, landed)
         # The periods the batch touches: at most one value per calendar month (or day).
@@ -162,10 +167,30 @@ class PriceStore:
                 value_cols,
             )
             write_table(merged.select(*PRICE_TABLE_COLUMNS, ORDER_COLUMN), merged_path)
-            overwrite_periods(read_table(self.spark, merged_path), self.table_path, "date", self.period)
+            self._note_swap(token, finished=False)
+            self._swap_in(token)
             _remove_own_folder(self.spark, merged_path)
         _remove_own_folder(self.spark, landed)
 
+    def finish_swaps(self) -> None:
+        """Repeat the swap of merged periods that an earlier run began and didn't finish."""
+        if table_exists(self.spark, self.swaps_path):
+            swaps = read_table(self.spark, self.swaps_path, schema=SWAP_SCHEMA)
+            begun = swaps.groupBy("token").agg(F.max("finished").alias("finished")).where("not finished")
+            for row in begun.collect():  # at most one: each run finishes what it finds before its own swaps
+                self._swap_in(row["token"])
+
+    def _merged_path(self, token: str) -> str:
+        return f"{self.root}/_staging/{token}-out"
+
+    def _swap_in(self, token: str) -> None:
+        merged = read_table(self.spark, self._merged_path(token))
+        overwrite_periods(merged, self.table_path, "date", self.period)
+        self._note_swap(token, finished=True)
+
+    def _note_swap(self, token: str, finished: bool) -> None:
+        write_table(self.spark.createDataFrame([(token, finished)], SWAP_SCHEMA), self.swaps_path, mode="append")
+
     # -- replace -------------------------------------------------------------------------------------
     def replace(self, rows: DataFrame, log_rows: DataFrame) -> None:
         """Replace the whole table with ``rows`` (which carry ``started_at``) and reset the log."""

@@ -105,8 +105,8 @@ def audit_new_loads(
     newest = join_small(seen.select("load_id").distinct(), counted, "load_id", "inner").agg(
         F.max("started_at").alias("_upto")
     )
-    due = join_small(counted.withColumn("_one", F.lit(1)), newest.withColumn("_one", F.lit(1)), "_one", "inner", 1,
-                     bound=1).where(
+    due = join_small(counted.withColumn("_one", F.lit(1)), newest.withColumn("_one", F.lit(1)), "_one", "inner",
+                     one_row=True).where(
         F.col("started_at") <= F.col("_upto")
     ).select("load_id", "started_at")
     done = _audited(spark, audit_path, batch_id)

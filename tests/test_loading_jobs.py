@@ -73,6 +73,26 @@ def test_replayed_load_changes_nothing(spark, sf001):
     assert _canon(store.table().collect()) == _canon(before)
 
 
+def test_interrupted_month_swap_is_finished_by_the_next_run(spark, sf0001, monkeypatch):
+    from marketlens.sources import price_store
+
+    t = Tables(spark, sf0001)
+    store = PriceStore(spark, fresh_workspace(spark, "interrupted"))
+    store.apply(t.price_bars, t.loads.orderBy("started_at").limit(2000))
+    whole = price_store.overwrite_periods
+
+    def stopped(df, *args):
+        whole(df.limit(1), *args)  # the month keeps one row, as when the stop comes before the rest is in place
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(price_store, "overwrite_periods", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        store.apply(t.price_bars, t.loads)
+    monkeypatch.setattr(price_store, "overwrite_periods", whole)
+    PriceStore(spark, store.root).apply(t.price_bars, t.loads)
+    assert_matches(store.table(), R.INGEST_PRICE_BARS_SQL, sf0001)
+
+
 def test_declarative_replay_equals_store(spark, odd):
     t = Tables(spark, odd)
     assert_matches(loading.replay_loads(t.price_bars, t.loads), R.INGEST_PRICE_BARS_SQL, odd)

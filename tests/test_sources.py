@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+import pytest
 
 from marketlens.sources import files
 from marketlens.session import fresh_workspace
@@ -56,11 +57,11 @@ def test_evolving_schema_admits_new_column(spark):
     assert sorted(tuple(r) for r in u.collect()) == [(1, None), (2, "x")]
 
 
-def test_json_records_fail_fast_on_a_bad_line(spark):
+@pytest.mark.parametrize("bad", ['{"longName": ', "[]", '[{"longName": "B"}]', "7"])
+def test_json_records_fail_fast_on_a_bad_line(spark, bad):
     folder = fresh_workspace(spark, "json-unit")
-    # Made-up vendor records, the second one deliberately broken.
-    spark.createDataFrame([('{"longName": "A", "marketCap": 5}',), ('{"longName": ',)], "value string").coalesce(1).write.text(folder)
-    import pytest
+    # Made-up vendor records, the second one deliberately broken or not an object.
+    spark.createDataFrame([('{"longName": "A", "marketCap": 5}',), (bad,)], "value string").coalesce(1).write.text(folder)
     with pytest.raises(Exception):
         files.read_profile_json(spark, folder).collect()
 
