@@ -127,6 +127,7 @@ def _open_prefixes(fragments: DataFrame, groups: DataFrame) -> DataFrame:
         .where("low <> high")
         .select("gram", "sets")
     )
+    shared = stored(shared, "ngram_join")  # the shuffle for the counts is freed before the one for the join
     whole = Window.partitionBy("set_id")
     sketches = fragments.where("fragment = 0").select("set_id", "sketch")
     rarest = (
