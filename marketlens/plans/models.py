@@ -7,6 +7,8 @@ done once and the result survives the loss of an executor.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from marketlens.sources.landed import current_bars
 from marketlens.sources.store import read_table, write_monthly, write_table
 from marketlens.sources.tables import Tables
 
+STAGED_VALUES = ("open", "high", "low", "close", "volume")
+CLOSE = ("close",)
+
 
 def current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current bar of every (symbol, date): latest finished load, then greatest row id."""
@@ -24,9 +29,13 @@ def current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_bars(t.price_bars, t.loads)
 
 
-def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current bars with staged decimal prices, the input of every indicator."""
-    return staging.stage_prices(current(spark, tables_dir))
+def staged(spark: SparkSession, tables_dir: str, values: Sequence[str] = STAGED_VALUES) -> DataFrame:
+    """Current bars with staged decimal prices, the input of every indicator.
+
+    ``values`` names the bar columns that the caller needs; the others are not read and stay NULL.
+    """
+    t = Tables(spark, tables_dir)
+    return staging.stage_prices(current_bars(t.price_bars, t.loads, values))
 
 
 def stage_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,12 +60,12 @@ def price_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trend_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol and day: moving averages, crosses and trend label."""
-    return indicators.trend_metrics(staged(spark, tables_dir))
+    return indicators.trend_metrics(staged(spark, tables_dir, CLOSE))
 
 
 def volatility_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol and day: rolling volatility, annualized values, regime and return counts."""
-    return indicators.volatility_metrics(staged(spark, tables_dir))
+    return indicators.volatility_metrics(staged(spark, tables_dir, CLOSE))
 
 
 def company_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:

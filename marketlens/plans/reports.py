@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import correlation, indicators, reports
-from marketlens.plans.models import current, fact_frame, staged
+from marketlens.plans.models import CLOSE, current, fact_frame, staged, trend_metrics, volatility_metrics
 from marketlens.sources.tables import Tables
 
 
@@ -50,7 +50,7 @@ def pairwise_return_correlation(
 
 def yearly_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol and year: first and last close and the year's return."""
-    return reports.yearly_returns(staged(spark, tables_dir))
+    return reports.yearly_returns(staged(spark, tables_dir, CLOSE))
 
 
 def sharpe_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def sharpe_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def max_drawdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol: deepest fall from a running peak with peak and trough dates."""
-    return reports.max_drawdowns(staged(spark, tables_dir))
+    return reports.max_drawdowns(staged(spark, tables_dir, CLOSE))
 
 
 def monthly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def monthly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crossover_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every golden and death cross with that day's averages."""
-    return reports.crossover_events(indicators.trend_metrics(staged(spark, tables_dir)))
+    return reports.crossover_events(trend_metrics(spark, tables_dir))
 
 
 def latest_company_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,12 +85,12 @@ def sector_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def regime_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive days in the same volatility regime per symbol."""
-    return reports.spells(indicators.volatility_metrics(staged(spark, tables_dir)), "volatility_regime")
+    return reports.spells(volatility_metrics(spark, tables_dir), "volatility_regime")
 
 
 def trend_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive days with the same trend label per symbol."""
-    return reports.spells(indicators.trend_metrics(staged(spark, tables_dir)), "trend_signal")
+    return reports.spells(trend_metrics(spark, tables_dir), "trend_signal")
 
 
 def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:

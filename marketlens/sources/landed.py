@@ -7,6 +7,8 @@ counted load by start time, ties broken by the greatest ``row_id``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,11 +41,16 @@ def latest_per_key(rows: DataFrame, keys: list[str], columns: list[str]) -> Data
     return rows.groupBy(*keys).agg(winner.alias("_w")).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in columns])
 
 
-def current_bars(bars: DataFrame, loads: DataFrame) -> DataFrame:
-    """The current bar of every ``(symbol, date)`` in the price-table layout, values unchanged."""
-    rows = with_load_start(bars, loads)
-    cols = [c for c in PRICE_TABLE_COLUMNS if c not in ("symbol", "date")]
-    return latest_per_key(rows, ["symbol", "date"], cols).select(*PRICE_TABLE_COLUMNS)
+def current_bars(bars: DataFrame, loads: DataFrame, values: Sequence[str] | None = None) -> DataFrame:
+    """The current bar of every ``(symbol, date)`` in the price-table layout, values unchanged.
+
+    With ``values``, only those columns are read and shuffled; the others of the layout are NULL.
+    """
+    keys = ["symbol", "date"]
+    read = [c for c in PRICE_TABLE_COLUMNS if c not in keys and (values is None or c in values)]
+    latest = latest_per_key(with_load_start(bars, loads), keys, read)
+    unread = {c: F.lit(None).cast(bars.schema[c].dataType) for c in PRICE_TABLE_COLUMNS if c not in keys + read}
+    return latest.withColumns(unread).select(*PRICE_TABLE_COLUMNS)
 
 
 def bars_differ(a: str, b: str) -> Column:

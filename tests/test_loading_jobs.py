@@ -173,6 +173,28 @@ def test_refreshed_fact_equals_full_rebuild(spark, sf0001):
     assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0
 
 
+def test_fact_update_rewrites_only_the_months_of_missing_loads(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from marketlens.operators import marts
+
+    t, root = Tables(spark, sf0001), fresh_workspace(spark, "fact-update")
+    _, start_us, _ = ingest.load_start(t.loads)
+    earlier = t.loads.where(F.col("started_at") < F.timestamp_micros(F.lit(start_us)))
+
+    def files() -> set[str]:
+        return set(spark.read.parquet(f"{root}/fct_daily_performance").inputFiles())
+
+    ingest.update_fact(t.price_bars, earlier, t.company_profiles, root)
+    before = files()
+    ingest.update_fact(t.price_bars, t.loads, t.company_profiles, root)
+    assert files() != before and len(files() & before) > len(before) / 2
+    values = [c for c in marts.FACT_COLUMNS if c != "built_at"]
+    updated = spark.read.parquet(f"{root}/fct_daily_performance").select(*values)
+    full = ingest.fact_for(t.price_bars, t.loads, t.company_profiles).select(*values)
+    assert updated.exceptAll(full).count() == 0 and full.exceptAll(updated).count() == 0
+
+
 def test_indicator_changes_with_sparse_history(spark):
     import datetime as dt
 
@@ -196,9 +218,9 @@ def test_indicator_changes_with_sparse_history(spark):
          ("L2", "market_bars", dt.datetime(2025, 1, 2), dt.datetime(2025, 1, 2, 1), "incremental")],
         "load_id string, pipeline_name string, started_at timestamp, finished_at timestamp, mode string")
     us = int(dt.datetime(2025, 1, 2, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
-    tail = ingest.changed_tail(bars, loads, "L2")
-    # The sparse symbol keeps its whole history (its 600 rows plus the two new ones); the daily one a tail.
-    assert tail.where("symbol = 'SPARSE'").count() == 602 and tail.where("symbol = 'DAILY'").count() < 600
+    tail = ingest.changed_tail(bars, loads, loads.where("load_id = 'L2'"))
+    # 200 rows of context, the two rows from the first changed date on, and what L2 delivers.
+    assert tail.where("symbol = 'SPARSE'").count() == 204 and tail.where("symbol = 'DAILY'").count() == 203
     got = {(r["stock_symbol"], r["price_date"], r["change"]) for r in ingest.indicator_changes(bars, loads, "L2", us).collect()}
     before = ingest._panel_for(bars, loads.where("load_id = 'L1'"))
     after = ingest._panel_for(bars, loads)
