@@ -40,6 +40,10 @@ CHECK_RESULTS = _struct(
     ("invocation_id", _S), ("check_name", _S), ("model_name", _S), ("column_name", _S),
     ("status", _S), ("failures", _L), ("detected_at", _TS),
 )
+NEWS_ARTICLES = _struct(
+    ("row_id", _S), ("article_id", _S), ("symbol", _S), ("published_at", _TS), ("fetched_at", _TS),
+    ("source", _S), ("headline", _S), ("sentiment_score", _F),
+)
 
 RAW_TABLES: dict[str, T.StructType] = {
     "price_bars": PRICE_BARS,
@@ -51,6 +55,7 @@ RAW_TABLES: dict[str, T.StructType] = {
     "run_audit": RUN_AUDIT,
     "model_runs": MODEL_RUNS,
     "check_results": CHECK_RESULTS,
+    "news_articles": NEWS_ARTICLES,
 }
 
 # Columns of the stored daily price table (the landed bar layout without lineage order).
