@@ -110,6 +110,26 @@ def test_shared_passage_is_found_at_its_place(spark):
     assert row.n_words >= 70
 
 
+@pytest.mark.parametrize("n", [50, 60, 80])
+@pytest.mark.parametrize("edit", ["replaced", "inserted", "missing"])
+def test_passages_with_one_word_changed_in_the_middle_are_whole(n, edit):
+    passage = [f"p{i}" for i in range(n)]
+    other = passage[: n // 2] + ["new"] * (edit != "missing") + passage[n // 2 + (edit == "replaced") :]
+    left, right = (passages.gram_hashes(" ".join([*prose(k, 90), *words, *prose(k + 2, 90)])) for k, words in ((1, passage), (2, other)))
+    assert passages.alike(left, right) == [(90, 90 + n - 4, 90)]
+
+
+def test_changed_passages_are_found_in_documents(spark):
+    texts = []
+    for i in range(20):
+        passage = [f"p{i}x{k}" for k in range(80)]
+        other = passage[:40] + ["new"] + passage[40 + i % 2 :]
+        texts += [(i, " ".join([*prose(i, 30), *passage])), (100 + i, " ".join([*other, *prose(50 + i, 30)]))]
+    found = passages.shared_passages(table(spark, texts)).collect()
+    assert len(found) >= 17  # the search finds near copies with a probability
+    assert all((r.doc_id - 100, r.start_word, r.other_start_word) == (r.other_id, 0, 30) and r.n_words >= 80 for r in found)
+
+
 def test_reparameterised_question_is_found_only_with_consistent_slots(spark):
     question = "a farmer sells 12 crates of ripe plums and packs 12 more crates before the market closes at noon"
     benchmark = spark.createDataFrame([(7, question)], "item_id long, text string")
