@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.common import Remembered, read_documents, rolling_hashes, text_or_empty
 
 WINDOW = 6  # template words compared at once
-_RUN = 6  # of so many windows in a row at least one is looked up
+_SLOTS = 2**26  # bits that tell which windows the benchmark may have: 8 MB, however large it is
 COVERED = 0.8  # share of a question's words that must stand in the document
 _NUMBER, _UNIT, _NAME = 1, 2, 3
 #: Units of measure and money, which become placeholders like the numbers that they go with.
@@ -51,16 +51,18 @@ def template(text: str | None, known: dict[str, int]) -> np.ndarray:
     return np.where(inside & (marked & 2 > 0) & (value > _NAME), _NAME, value)
 
 
-def _chosen(hashes: np.ndarray) -> np.ndarray:
-    """Places of the smallest hash of every run of windows: few places, the same ones in any copy."""
-    if len(hashes) <= _RUN:
-        return np.array([hashes.argmin()] if len(hashes) else [], int)
-    runs = np.lib.stride_tricks.sliding_window_view(hashes, _RUN)
-    return np.unique(runs.argmin(axis=1) + np.arange(len(runs)))
+def _benchmark_slots(asked: DataFrame) -> np.ndarray:
+    """A bit for each slot of window hashes, set where the benchmark has a window."""
+    slot = F.col("hash").bitwiseAND(_SLOTS - 1) + 1  # Spark counts the places of its bitmaps from 1
+    parts = asked.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    bits = np.zeros(_SLOTS // 8, np.uint8)
+    for part, held in parts.collect():
+        bits[(part - 1) * len(held) : part * len(held)] = np.frombuffer(held, np.uint8)
+    return bits
 
 
-def _keys(table: DataFrame, key: str, every: bool) -> DataFrame:
-    """Rows (key, window hash, place) of the texts: of every window, or of the chosen ones."""
+def _keys(table: DataFrame, key: str, slots: np.ndarray | None = None) -> DataFrame:
+    """Rows (key, window hash, place) of every window of the texts, or of those whose slot is set."""
 
     def emitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = Remembered(_template_word)
@@ -69,7 +71,10 @@ def _keys(table: DataFrame, key: str, every: bool) -> DataFrame:
                 part, found = batch.iloc[first : first + 500], []
                 for text in part["text"]:
                     hashes = rolling_hashes(template(text, known), WINDOW)
-                    places = np.arange(len(hashes)) if every else _chosen(hashes)
+                    places = np.arange(len(hashes))
+                    if slots is not None:
+                        slot = (hashes & np.uint64(_SLOTS - 1)).astype(np.int64)
+                        places = np.flatnonzero(slots[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
                     found.append((hashes[places].astype(np.int64), places))
                 yield pd.DataFrame({
                     "id": np.repeat(part["id"].to_numpy(), [len(p) for _, p in found]),
@@ -107,11 +112,11 @@ def coverage(question: str, text: str, offsets: list[int]) -> float:
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows (doc_id, item_id, covered) for every benchmark question that a document contains.
 
-    Questions shorter than 11 words are found only if one of their windows happens to be looked up; those
-    under 6 words never are, as chance alone repeats them. NULL ids and texts match nothing.
+    At least six template words in a row must be unchanged, so questions under 6 words are never found;
+    chance alone repeats those. NULL ids and texts match nothing.
     """
-    seeds = _keys(docs, "doc_id", every=False).withColumnsRenamed({"id": "doc_id", "place": "at"})
-    asked = _keys(benchmark, "item_id", every=True).withColumnsRenamed({"id": "item_id", "place": "from"})
+    asked = _keys(benchmark, "item_id").withColumnsRenamed({"id": "item_id", "place": "from"})
+    seeds = _keys(docs, "doc_id", _benchmark_slots(asked)).withColumnsRenamed({"id": "doc_id", "place": "at"})
     pairs = (
         seeds.join(asked, "hash")
         .groupBy("doc_id", "item_id")

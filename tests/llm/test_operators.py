@@ -137,6 +137,14 @@ def test_reparameterised_question_is_found_only_with_consistent_slots(spark):
     assert [(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()] == [(1, 7)]
 
 
+def test_short_questions_with_a_word_replaced_are_all_found(spark):
+    letters = str.maketrans("0123456789", "abcdefghij")  # words with digits would count as numbers
+    questions = [[f"q{i}x{k}".translate(letters) for k in range(16)] for i in range(40)]
+    benchmark = spark.createDataFrame([(i, " ".join(q)) for i, q in enumerate(questions)], "item_id long, text string")
+    docs = table(spark, [(i, " ".join([*prose(i, 60), *q[:8], "other", *q[9:], *prose(i + 50, 60)])) for i, q in enumerate(questions)])
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()) == [(i, i) for i in range(40)]
+
+
 def test_new_shard_takes_records_only_into_itself(spark):
     keys = spark.range(5000).withColumnRenamed("id", "key")
     moved = keys.select(
