@@ -232,16 +232,25 @@ def fit_field(docs: DataFrame) -> SpanField:
     return SpanField().learn(examples)
 
 
+def _uncovered(start: int, end: int, spans: list[Span]) -> Iterator[tuple[int, int]]:
+    """The parts of a region that lie outside all spans."""
+    for a, b in sorted((a, b) for _, a, b in spans if a < end and start < b):
+        if start < a:
+            yield start, a
+        start = max(start, b)
+    if start < end:
+        yield start, end
+
+
 def find_spans(text: str, extra: SpanField) -> tuple[list[Span], list[Span]]:
     """The pattern spans, and all spans: the field's join them where they touch none of the patterns'."""
     base = pattern_spans(text)
     added = []
     for start, end in candidate_regions(text):
-        if any(a < end and start < b for _, a, b in base):
-            continue
-        for at in range(start, end, _REGION_TOKENS * 4):
-            part = text[at : min(end, at + _REGION_TOKENS * 4)]
-            added += [(kind, at + a, at + b) for kind, a, b in extra.spans(part)]
+        for left, right in _uncovered(start, end, base):
+            for at in range(left, right, _REGION_TOKENS * 4):
+                part = text[at : min(right, at + _REGION_TOKENS * 4)]
+                added += [(kind, at + a, at + b) for kind, a, b in extra.spans(part)]
     order = lambda span: (KINDS.index(span[0]), span[1])
     return sorted(base, key=order), sorted(base + added, key=order)
 

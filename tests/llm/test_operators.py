@@ -202,6 +202,19 @@ def test_personal_data_patterns_and_learned_spans():
     assert base == [] and spans == [("phone", 5, 19)]
 
 
+def test_a_number_beside_an_address_is_still_found():
+    """The numbers are made up."""
+    examples = []
+    for i in range(30):
+        number = f"+1 ({i + 100}) 555-77{i + 10}"
+        examples += [(number, [("phone", 0, len(number))]), (f"{i + 1000}-{i}-12 {i}", [])]
+    field = personal_data.SpanField().learn(examples)
+    text = "+1 (826) 555-4081 190.137.223.204 +1 (917) 555-1234"
+    base, spans = personal_data.find_spans(text, field)
+    assert base == [("ip", 18, 33)]
+    assert spans == [("ip", 18, 33), ("phone", 0, 17), ("phone", 34, 51)]
+
+
 def test_licences_are_found_at_word_positions(spark):
     docs = table(spark, [(1, "Mit dem Wort. Released under the MIT-License; GNU General Public License."), (2, "mit ohne"), (3, "CC BY-NC, cc by")])
     found = {r.doc_id: r for r in licences.find_licences(docs.select("doc_id", "text")).collect()}
