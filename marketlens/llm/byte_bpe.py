@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -29,7 +30,9 @@ PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-_TOKENS_PER_BATCH = 2_000_000
+_TOKENS_PER_BATCH = 500_000
+#: What a worker remembers: so many pieces of at most so many characters, and so many pairs of tokens.
+_PIECES_KEPT, _LONGEST_KEPT, _PAIRS_KEPT = 200_000, 40, 400_000
 
 
 class ByteVocabulary:
@@ -39,7 +42,11 @@ class ByteVocabulary:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
-        self._beside = Remembered(self._may_stand_beside, limit=1_000_000)
+        self._endings = ahocorasick.Automaton()  # finds the tokens that end at each byte, the longest first
+        for token, rank in ranks.items():
+            self._endings.add_word(token.decode("latin-1"), (rank, len(token)))
+        self._endings.make_automaton()
+        self._beside = Remembered(self._may_stand_beside, limit=_PAIRS_KEPT)
         self._edges = Remembered(self._edge_symbols, limit=len(ranks))
 
     def _halves(self, token: bytes) -> list[bytes]:
@@ -69,13 +76,13 @@ class ByteVocabulary:
             edges.append([*found, (symbol, absorbed)][::-1])
         return edges[0], edges[1]
 
-    def _may_stand_beside(self, pair: tuple[int, int]) -> bool:
-        """Whether BPE keeps the border between two tokens.
+    def _may_stand_beside(self, pair: int) -> bool:
+        """Whether BPE keeps the border between two tokens, given as left << 32 | right.
 
         Merges happen in the order of their ranks, so the border goes only if the symbols at its two sides
         form a token of lower rank than the merges that absorb them; of equal ranks the left one is first.
         """
-        left, right = self._edges[pair[0]], self._edges[pair[1]]
+        left, right = self._edges[pair >> 32], self._edges[pair & 0xFFFFFFFF]
         if left is None or right is None:
             return False
         a = b = 0
@@ -93,15 +100,14 @@ class ByteVocabulary:
 
     def last_tokens(self, data: bytes, last: list[int] | None = None) -> list[int]:
         """For each prefix of ``data`` the last token of its encoding; ``last`` holds the first ones if known."""
-        last, token_of, beside = list(last or ()), self.ranks.get, self._beside
-        for end in range(len(last) + 1, len(data) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = token_of(data[start:end])
-                if token is not None and (beside[last[start - 1], token] if start else self._edges[token]):
-                    last.append(token)
-                    break
-            else:
-                raise ValueError("the vocabulary lacks a token for some byte")
+        last, beside = list(last or ()), self._beside
+        known = len(last)
+        for end, (token, size) in self._endings.iter(data.decode("latin-1"), max(0, known + 1 - self.longest)):
+            if end == known and (beside[last[end - size] << 32 | token] if size <= end else self._edges[token]):
+                last.append(token)
+                known += 1
+        if known < len(data):
+            raise ValueError("the vocabulary lacks a token for some byte")
         return last
 
     def replace(self, data: bytes, last: list[int], start: int, end: int, new: bytes) -> tuple[bytes, list[int]]:
@@ -141,7 +147,14 @@ def vocabulary(path: str) -> ByteVocabulary:
 
 @lru_cache(maxsize=2)
 def _known_pieces(path: str) -> Remembered:
-    return Remembered(vocabulary(path).encode_piece)
+    return Remembered(vocabulary(path).encode_piece, limit=_PIECES_KEPT)
+
+
+def encode_text(text: str, path: str) -> list[int]:
+    """The ids of a whole text by the rank file at ``path``."""
+    known, encode_long = _known_pieces(path), vocabulary(path).encode_piece
+    pieces = PIECES.findall(text)
+    return list(chain.from_iterable([known[p] if len(p) <= _LONGEST_KEPT else encode_long(p) for p in pieces]))
 
 
 def _id_lists(rows: list[list[int]]) -> pa.Array:
@@ -150,29 +163,36 @@ def _id_lists(rows: list[list[int]]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
 
 
-def encode(docs: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
+def _decoded(ids: list[int], path: str) -> bytes:
+    return b"".join(map(vocabulary(path).tokens.__getitem__, ids))
+
+
+def encode(docs: DataFrame, vocabulary_file: str | None = None, decoded: bool = False) -> DataFrame:
     """``docs`` with the column ``ids`` (array<int>): the token ids of the whole text.
 
-    NULL and empty texts have no tokens. Special tokens are ordinary text. An ``ids`` column that is
-    there already is replaced. The file is read on the executors and must exist there.
+    NULL and empty texts have no tokens. Special tokens are ordinary text. With ``decoded`` there is also the
+    column ``decoded``, the bytes that the ids stand for, worked out in the same pass. Columns of these names
+    that are there already are replaced. The file is read on the executors and must exist there.
     """
-    docs = docs.drop("ids")
-    at = docs.columns.index("text")
+    added = [T.StructField("ids", T.ArrayType(T.IntegerType()))] + [T.StructField("decoded", T.BinaryType())] * decoded
+    docs = docs.drop(*(field.name for field in added))
+    schema, at = T.StructType([*docs.schema.fields, *added]), docs.columns.index("text")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _known_pieces(tokenizer_file(vocabulary_file or VOCABULARY))
+        path = tokenizer_file(vocabulary_file or VOCABULARY)
         for batch in batches:
             rows, first, tokens = [], 0, 0
             for i, text in enumerate(batch.column(at)):
-                rows.append(list(chain.from_iterable(map(known.__getitem__, PIECES.findall(text.as_py() or "")))))
+                rows.append(encode_text(text.as_py() or "", path))
                 tokens += len(rows[-1])
                 if tokens > _TOKENS_PER_BATCH or i + 1 == batch.num_rows:
-                    part = batch.slice(first, len(rows))
-                    names = [*batch.schema.names, "ids"]
-                    yield pa.RecordBatch.from_arrays([*part.columns, _id_lists(rows)], names=names)
+                    columns = [*batch.slice(first, len(rows)).columns, _id_lists(rows)]
+                    if decoded:
+                        columns.append(pa.array([_decoded(row, path) for row in rows], pa.binary()))
+                    yield pa.RecordBatch.from_arrays(columns, names=schema.names)
                     rows, first, tokens = [], i + 1, 0
 
-    return docs.mapInArrow(encoded, T.StructType([*docs.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+    return docs.mapInArrow(encoded, schema)
 
 
 def decode(encoded: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
@@ -180,15 +200,15 @@ def decode(encoded: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
 
     @F.pandas_udf(T.BinaryType())
     def joined(ids):
-        tokens = vocabulary(tokenizer_file(vocabulary_file or VOCABULARY)).tokens
-        return ids.map(lambda row: b"" if row is None else b"".join(map(tokens.__getitem__, row.tolist())))
+        path = tokenizer_file(vocabulary_file or VOCABULARY)
+        return ids.map(lambda row: b"" if row is None else _decoded(row.tolist(), path))
 
     return encoded.withColumn("decoded", joined("ids"))
 
 
 def encoded_texts(docs: DataFrame) -> DataFrame:
     """Per document its token ids, their number, and digests of the ids and of the text decoded from them."""
-    return decode(encode(docs.select("doc_id", "text")).drop("text")).select(
+    return encode(docs.select("doc_id", "text"), decoded=True).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),

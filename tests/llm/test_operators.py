@@ -169,6 +169,11 @@ def test_encoding_equals_the_library_and_decodes_to_the_text():
         assert b"".join(vocabulary.tokens[i] for i in ids).decode() == text
 
 
+def test_odd_rows_decode_to_their_texts(odd_rows):
+    rows = byte_bpe.encode(odd_rows, decoded=True).collect()
+    assert all(r.decoded.decode() == (r.text or "") for r in rows)
+
+
 def test_edits_and_appends_equal_encoding_anew():
     vocabulary = byte_bpe.vocabulary(byte_bpe.tokenizer_file(byte_bpe.VOCABULARY))
     draw = random.Random(1)
@@ -211,7 +216,7 @@ def test_a_number_beside_an_address_is_still_found():
     field = personal_data.SpanField().learn(examples)
     text = "+1 (826) 555-4081 190.137.223.204 +1 (917) 555-1234"
     base, spans = personal_data.find_spans(text, field)
-    assert base == [("ip", 18, 33)]
+    assert base == [("ip", 18, 33), ("phone", 34, 51)]
     assert spans == [("ip", 18, 33), ("phone", 0, 17), ("phone", 34, 51)]
 
 
