@@ -40,12 +40,13 @@ PROFILE_RECORD = T.StructType(
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType = PROFILE_RECORD) -> DataFrame:
     """Newline-delimited JSON objects with a declared schema.
 
-    A line that is malformed or holds anything but one object fails the load; blank lines are skipped.
+    A line that is anything but one whole object (malformed, blank, or with text after the object) fails the
+    load.
     """
-    text = F.trim(F.col("value"), F.lit(" \t\r"))
-    checked = F.when(text.startswith("{"), text).otherwise(F.raise_error(F.concat(F.lit("not a JSON object: "), F.substring(text, 1, 80))))
-    lines = spark.read.text(path).where(text != "")
-    return lines.select(F.from_json(checked, schema, {"mode": "FAILFAST"}).alias("_record")).select("_record.*")
+    text = F.col("value")
+    wrong = F.raise_error(F.concat(F.lit("not a JSON object: "), F.substring(text, 1, 80)))
+    checked = F.when(is_one_object(text), text).otherwise(wrong)
+    return spark.read.text(path).select(F.from_json(checked, schema, {"mode": "FAILFAST"}).alias("_record")).select("_record.*")
 
 
 def read_profile_json(spark: SparkSession, path: str) -> DataFrame:
@@ -160,6 +161,17 @@ def parse_object(text: Column) -> tuple[Column, Column]:
     return v, F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
+def is_one_object(text: Column) -> Column:
+    """Whether the text is one whole JSON object.
+
+    The parser stops at the end of the first value. Text after it makes the value invalid as the only
+    element of a list, or as the only field of an object.
+    """
+    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit("}")))
+    return F.coalesce(F.schema_of_variant(in_list).startswith("ARRAY<OBJECT") & in_object.isNotNull(), F.lit(False))
+
+
 def json_integer(v: Column, path: str) -> Column:
     """An integral JSON number at ``path`` as ``BIGINT``; NULL when absent, null, fractional or text."""
     x = F.try_variant_get(v, path, "variant")
@@ -270,32 +282,41 @@ FETCH_RESULT = T.StructType(
 )
 
 
+class VendorError(Exception):
+    """A failure that the vendor itself reports; its message is passed on as it is."""
+
+
+def vendor_answer(fetcher, symbol: str, start: dt.date, end: dt.date):
+    """What ``fetcher(symbol, start, end)`` returns, as a pandas frame of fetch results.
+
+    No bars give no rows; an exception becomes one row with NULL values and its ``error_message``.
+    """
+    import pandas as pd
+
+    names = FETCH_RESULT.fieldNames()
+    try:
+        got = fetcher(symbol, start, end)
+        if got is None or not len(got):
+            return pd.DataFrame(columns=names)
+        return got.assign(symbol=symbol, error_message=None).reindex(columns=names).astype({"volume": "Int64"})
+    except Exception as exc:  # a vendor failure is data, reported per symbol
+        message = str(exc) if isinstance(exc, VendorError) else f"{type(exc).__name__}: {exc}"
+        return pd.DataFrame([dict.fromkeys(names) | {"symbol": symbol, "error_message": message}])
+
+
 def fetch_bars(symbols: DataFrame, fetcher, start: dt.date, end: dt.date) -> DataFrame:
     """Fetch daily bars for each symbol on the executors with a caller-supplied ``fetcher``.
 
     ``fetcher(symbol, start, end)`` returns a pandas frame with the bar columns (``symbol, date, open,
     high, low, close, adj_close, volume``) and may raise. A failing or empty symbol never stops the
-    others: a failure becomes one row with NULL values and its ``error_message``. Land the result once
-    and derive both the bars and the load audit from it.
+    others (see :func:`vendor_answer`). Land the result once and derive both the bars and the load audit
+    from it.
     """
-    import pandas as pd
-
-    names = FETCH_RESULT.fieldNames()
 
     def run(batches):
         for batch in batches:
-            out = []
             for symbol in batch["symbol"]:
-                try:
-                    got = fetcher(symbol, start, end)
-                    if got is not None and len(got):
-                        frame = got.assign(symbol=symbol, error_message=None)
-                        out.append(frame.reindex(columns=names))
-                except Exception as exc:  # a vendor failure is data, reported per symbol
-                    out.append(pd.DataFrame([{"symbol": symbol, "error_message": f"{type(exc).__name__}: {exc}"}],
-                                            columns=names))
-            if out:
-                yield pd.concat(out, ignore_index=True)
+                yield vendor_answer(fetcher, symbol, start, end)
 
     return symbols.select("symbol").distinct().mapInPandas(run, schema=FETCH_RESULT)
 

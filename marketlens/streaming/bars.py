@@ -5,12 +5,14 @@ stream with a declared schema reads them; each micro-batch is merged into the pr
 ``foreachBatch``. The merge keeps, per ``(symbol, date)``, the row of the latest load by start time
 (then greatest ``row_id``), which is order-insensitive and idempotent: a redelivered or replayed
 micro-batch changes nothing, and a late correction for an old date lands when its load is later.
-There is no cursor here. Row windows such as ``lag`` are not allowed on a stream, so indicators are
+There is no cursor here. Bars of a load that hasn't finished wait in a table of their own. Row windows such as ``lag`` are not allowed on a stream, so indicators are
 computed by the batch jobs over the merged table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +22,14 @@ from marketlens.operators.joins import join_small
 from marketlens.schemas import PRICE_BARS, PRICE_TABLE_COLUMNS
 from marketlens.sources.landed import counted_loads, latest_per_key
 from marketlens.sources.price_store import ORDER_COLUMN, PriceStore
-from marketlens.sources.store import table_exists
+from marketlens.sources.store import read_table, table_exists, write_table
 
 _VALUES = [c for c in PRICE_TABLE_COLUMNS if c not in ("symbol", "date")]
 AUDIT_STREAM_COLUMNS = ["load_id", "symbol", "status", "rows_loaded"]
 
 
 def landed_bar_stream(spark: SparkSession, landing_dir: str, loads_per_batch: int = 1) -> DataFrame:
-    """Landed bar files as a stream, ``loads_per_batch`` load folders per micro-batch."""
+    """Landed bar files as a stream, ``loads_per_batch`` files (one or more per load) per micro-batch."""
     return (
         spark.readStream.schema(PRICE_BARS)
         .option("maxFilesPerTrigger", loads_per_batch)
@@ -36,17 +38,63 @@ def landed_bar_stream(spark: SparkSession, landing_dir: str, loads_per_batch: in
     )
 
 
-def merge_bar_batch(store: PriceStore, batch: DataFrame, loads: DataFrame) -> None:
-    """Merge one micro-batch of landed bars into the price table (rows of unfinished loads ignored)."""
-    rows = join_small(batch, counted_loads(loads), "load_id", "inner")
+class WaitingBars:
+    """Landed bars whose load hasn't finished yet, stored beside the price table until it has.
+
+    Each micro-batch has a folder of its own, which a retried batch overwrites. Loads whose bars were merged are
+    noted afterwards; a stop in between merges them once more, which changes nothing.
+    """
+
+    def __init__(self, store: PriceStore):
+        self.store, self.spark = store, store.spark
+        self.rows_path, self.merged_path = f"{store.root}/waiting_bars", f"{store.root}/merged_late_loads"
+
+    def keep(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows that micro-batch ``batch_id`` can't merge yet."""
+        write_table(rows.select(*PRICE_BARS.fieldNames()), f"{self.rows_path}/batch={batch_id}")
+
+    def finished(self, loads: DataFrame) -> DataFrame:
+        """Those of the waiting loads that have finished by now, with their start times."""
+        waiting = read_table(self.spark, self.rows_path, schema=PRICE_BARS).select("load_id").distinct()
+        if table_exists(self.spark, self.merged_path):
+            waiting = join_small(waiting, read_table(self.spark, self.merged_path).distinct(), "load_id", "left_anti")
+        return join_small(counted_loads(loads), waiting, "load_id", "left_semi")
+
+    def merge_finished(self, loads: DataFrame) -> None:
+        """Merge the waiting bars of every load that has finished since they arrived."""
+        if not table_exists(self.spark, self.rows_path):
+            return
+        # A few values: loads that finished between two micro-batches.
+        due = [tuple(row) for row in self.finished(loads).select("load_id", F.unix_micros("started_at")).collect()]
+        if due:
+            starts = self.spark.createDataFrame(due, "load_id string, started_us long")
+            rows = join_small(read_table(self.spark, self.rows_path, schema=PRICE_BARS), starts, "load_id")
+            merge_rows(self.store, rows.withColumn("started_at", F.timestamp_micros("started_us")))
+            write_table(starts.select("load_id"), self.merged_path, mode="append")
+
+
+def merge_rows(store: PriceStore, rows: DataFrame) -> None:
+    """Merge landed rows, each with its load's ``started_at``, into the price table."""
     incoming = latest_per_key(rows, ["symbol", "date"], _VALUES + ["started_at"])
     store.merge(incoming.withColumnRenamed("started_at", ORDER_COLUMN))
 
 
+def merge_bar_batch(store: PriceStore, batch: DataFrame, loads: DataFrame, batch_id: int = 0) -> None:
+    """Merge one micro-batch of landed bars into the price table.
+
+    Bars of loads that haven't finished wait; those that waited for a load that has are merged now.
+    """
+    counted = counted_loads(loads)
+    waiting = WaitingBars(store)
+    waiting.keep(join_small(batch, counted, "load_id", "left_anti"), batch_id)
+    merge_rows(store, join_small(batch, counted, "load_id", "inner"))
+    waiting.merge_finished(loads)
+
+
 def stream_price_bars(
     spark: SparkSession,
     landing_dir: str,
-    loads: DataFrame,
+    loads: DataFrame | Callable[[], DataFrame],
     table_root: str,
     checkpoint_dir: str,
     loads_per_batch: int = 1,
@@ -54,18 +102,23 @@ def stream_price_bars(
 ):
     """Run the bar stream into the price table at ``table_root``; returns the streaming query.
 
-    With ``until_caught_up`` the query processes what has landed and stops (``availableNow``);
-    otherwise it keeps running and the caller owns the query handle.
+    ``loads`` is the load list, or a function that reads it; the function is called for every micro-batch, so
+    that a stream left running sees new loads and which ones have finished. Bars wait for their load to finish.
+    With ``until_caught_up`` the query processes what has landed and stops (``availableNow``), and bars whose
+    load has finished since are merged even if nothing new has landed; otherwise it keeps running and the caller
+    owns the query handle.
     """
     store = PriceStore(spark, table_root)
+    read_loads = loads if callable(loads) else lambda: loads
     writer = (
         landed_bar_stream(spark, landing_dir, loads_per_batch)
-        .writeStream.foreachBatch(lambda df, _epoch: merge_bar_batch(store, df, loads))
+        .writeStream.foreachBatch(lambda df, batch_id: merge_bar_batch(store, df, read_loads(), batch_id))
         .option("checkpointLocation", checkpoint_dir)
     )
     if until_caught_up:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
+        WaitingBars(store).merge_finished(read_loads())
     else:
         query = writer.start()
     return query

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.plans import reference_sql as R
@@ -44,3 +46,29 @@ def test_replayed_batch_changes_nothing(spark, sf0001):
     first = sorted(map(str, store.table().collect()))
     streams.merge_bar_batch(store, t.price_bars.where(F.col("date") > "2024-01-01"), t.loads)
     assert sorted(map(str, store.table().collect())) == first
+
+
+@pytest.mark.parametrize("new_files", [True, False])
+def test_bars_wait_for_a_load_that_finishes_later(spark, new_files):
+    """Load 2 finishes between two runs of the stream, with and without further bars landing."""
+    landing, root = fresh_workspace(spark, "landing-test"), fresh_workspace(spark, "stream-test")
+    day, start = dt.date(2026, 1, 5), dt.datetime(2026, 1, 6, 5)
+
+    def bars(load, close):
+        return spark.createDataFrame([(f"r{load}", str(load), "AAA", day, close)], "row_id string, load_id string, symbol string, date date, close double")
+
+    def loads(finished):
+        rows = [(str(i), start + dt.timedelta(days=i), start if i in finished else None) for i in (1, 2, 3)]
+        return lambda: spark.createDataFrame(rows, "load_id string, started_at timestamp, finished_at timestamp")
+
+    def run(finished):
+        streams.stream_price_bars(spark, landing, loads(finished), root, f"{root}/_checkpoint")
+        return [(r.load_id, r.close) for r in PriceStore(spark, root).table().collect()]
+
+    _land(bars(1, 1.0).unionByName(bars(2, 2.0)), landing)
+    assert run({1}) == [("1", 1.0)]
+    if new_files:
+        _land(bars(3, 3.0), landing)
+    assert run({1, 2}) == [("2", 2.0)]
+    assert run({1, 2}) == [("2", 2.0)]
+    assert run({1, 2, 3}) == [("3", 3.0) if new_files else ("2", 2.0)]
