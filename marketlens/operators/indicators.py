@@ -61,7 +61,7 @@ def _running_sums(column: str, prefix: str, squares: bool = False) -> list[Colum
     """Running unit sum (and sum of squares) and non-NULL count of ``column`` in date order."""
     cols = [F.sum(_units(column)).over(_running()).alias(f"{prefix}s1")]
     if squares:
-        cols.append(F.sum(_units(column) * _units(column)).over(_running()).alias(f"{prefix}s2"))
+        cols.append(F.try_sum(F.try_multiply(_units(column), _units(column))).over(_running()).alias(f"{prefix}s2"))
     cols.append(F.count(F.col(column)).over(_running()).alias(f"{prefix}k"))
     return cols
 
@@ -87,9 +87,14 @@ def _mean(prefix: str, n: int) -> Column:
 
 
 def _stddev(prefix: str, n: int) -> Column:
-    """Frame sample deviation to 4 places from exact unit sums; NULL below two values."""
+    """Frame sample deviation to 4 places from exact unit sums; NULL below two values.
+
+    Products of absurdly large values don't fit an exact number; they are taken as doubles then.
+    """
     s1, s2, k = _frame(prefix, "s1", n), _frame(prefix, "s2", n), _frame(prefix, "k", n)
-    spread = (k.cast("decimal(38,0)") * s2 - s1 * s1).cast("double")
+    exact = F.try_subtract(F.try_multiply(k.cast("decimal(38,0)"), s2), F.try_multiply(s1, s1)).cast("double")
+    rough = k.cast("double") * s2.cast("double") - s1.cast("double") * s1.cast("double")
+    spread = F.coalesce(exact, F.greatest(rough, F.lit(0.0)))
     var_units = spread / (k * (k - 1)).cast("double")
     return F.when(k >= 2, F.round(F.sqrt(var_units) / F.lit(10_000.0), 4))
 

@@ -44,6 +44,10 @@ NEWS_ARTICLES = _struct(
     ("row_id", _S), ("article_id", _S), ("symbol", _S), ("published_at", _TS), ("fetched_at", _TS),
     ("source", _S), ("headline", _S), ("sentiment_score", _F),
 )
+FINANCIALS = _struct(
+    ("row_id", _S), ("symbol", _S), ("fiscal_year_end", _D), ("reported_on", _D), ("revenue", _L),
+    ("net_income", _L), ("free_cash_flow", _L), ("total_debt", _L), ("cash", _L), ("shares_outstanding", _L),
+)
 
 RAW_TABLES: dict[str, T.StructType] = {
     "price_bars": PRICE_BARS,
@@ -56,6 +60,7 @@ RAW_TABLES: dict[str, T.StructType] = {
     "model_runs": MODEL_RUNS,
     "check_results": CHECK_RESULTS,
     "news_articles": NEWS_ARTICLES,
+    "financials": FINANCIALS,
 }
 
 # Columns of the stored daily price table (the landed bar layout without lineage order).

@@ -81,3 +81,16 @@ def test_indicators_match_brute_force(spark):
                 assert abs(want * 10_000 - math.floor(want * 10_000) - 0.5) < 1e-6, (r["stock_symbol"], n, want)
                 off_by_tie += 1
     assert off_by_tie <= 2
+
+
+def test_absurd_prices_of_one_symbol_stop_nothing(spark):
+    """Closes that jump between the smallest and a very large price give returns whose squares fit no decimal."""
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(400)]
+    rows = [(f"{s}{i}", "L", s, d, 1.0, 2.0, 0.5, c, None, 1) for i, d in enumerate(days) for s, c in (("BAD", (0.0001, 5e7)[i % 2]), ("OK", 10.0 + i % 2))]
+    found = indicators.volatility_metrics(staging.stage_prices(spark.createDataFrame(rows, PRICE_BARS))).collect()
+    assert len(found) == 800
+    by_day = {(r.stock_symbol, r.price_date): r for r in found}
+    returns = [float((Decimal("5e7") - Decimal("0.0001")) / Decimal("0.0001") * 100), -100.0] * 10
+    expected = statistics.stdev(returns)
+    assert abs(by_day["BAD", days[40]].volatility_20d - expected) < 1e-6 * expected
+    assert all(by_day["OK", d].volatility_20d > 0 for d in days[3:])
