@@ -65,13 +65,14 @@ def _bag(text: str, parts: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarra
     buckets = [parts[word] for word in counts]
     weights = [np.full(len(p), n / len(p)) for n, p in zip(counts.values(), buckets, strict=True)]
     used, place = np.unique(np.concatenate([*buckets, []]).astype(int), return_inverse=True)
-    return used, np.bincount(place, np.concatenate([*weights, []]), len(used)) * _SPREAD / max(1, counts.total())
+    return used.astype(np.int32), np.bincount(place, np.concatenate([*weights, []]), len(used)) * _SPREAD / max(1, counts.total())
 
 
 def _telling(used: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """Which buckets are met much more often, or much less, in toxic texts than in others."""
-    met = [np.bincount(np.concatenate([u for u, t in zip(used, toxic, strict=True) if t == kind] or [[]]).astype(int),
-                       minlength=BUCKETS) for kind in (0, 1)]
+    met = np.zeros((2, BUCKETS), np.int64)
+    for buckets, kind in zip(used, toxic, strict=True):
+        met[kind, buckets] += 1  # a text names each bucket once
     texts = [max(1, int((toxic == kind).sum())) for kind in (0, 1)]
     share = (met[0] + met[1]) / sum(texts)
     deviation = np.sqrt(share * (1 - share) * (1 / texts[0] + 1 / texts[1])) + 1e-9
@@ -85,8 +86,9 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """
     if not texts:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), -10.0)
-    parts = Remembered(lambda word: np.array(subwords(word), np.int32))
+    parts = Remembered(lambda word: np.array(subwords(word), np.int32), limit=100_000)
     bags = [_bag(text, parts) for text in texts]
+    parts.clear()
     met = _telling([used for used, _ in bags], np.array(toxic))
     bags = [(used[met[used]], weight[met[used]]) for used, weight in bags]
     random = np.random.default_rng(7)
