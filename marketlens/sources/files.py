@@ -324,9 +324,3 @@ def fetch_bars(symbols: DataFrame, fetcher, start: dt.date, end: dt.date) -> Dat
 def missing_keys(keys: DataFrame, records: DataFrame, key: str) -> DataFrame:
     """Requested keys with no record: the check behind a load that must cover every key."""
     return join_small(keys.select(key).distinct(), records.select(key).distinct(), key, "left_anti")
-
-
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish a model as a temporary view evaluated on each read; returns the frame."""
-    df.createOrReplaceTempView(name)
-    return df
