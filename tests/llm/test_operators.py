@@ -145,6 +145,63 @@ def test_short_questions_with_a_word_replaced_are_all_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()) == [(i, i) for i in range(40)]
 
 
+QUESTION = "a baker has 12 trays with warm rolls and later sells 12 of them for cash"
+
+
+@pytest.mark.parametrize(
+    "text, covered",
+    [
+        (QUESTION.replace("12", "40"), 1.0),
+        (QUESTION.replace("12", "40", 1).replace("12", "55").replace("warm", "very warm"), 12 / 16),  # what follows the first number
+        (QUESTION.replace("12", "40", 1), 12 / 16),
+        (" ".join([*QUESTION.split()[:8], *["x"] * 300, *QUESTION.split()[8:]]), 0.0),  # two halves, far apart
+        (" ".join(reversed(QUESTION.split())), 0.0),
+    ],
+)
+def test_a_question_stands_in_one_stretch_with_consistent_slots(text, covered):
+    assert decontamination.coverage(QUESTION, f"so {text} then") == covered
+
+
+def common_words(a, b):
+    """The length of the longest common subsequence, by the textbook table."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        last = row[:]
+        for j, y in enumerate(b):
+            row[j + 1] = last[j] + 1 if x == y else max(last[j + 1], row[j])
+    return row[-1]
+
+
+def test_found_questions_equal_comparing_every_stretch(spark):
+    chance = random.Random(5)
+    words = ["ash", "birch", "cedar", "elm", "fir", "holly", "larch", "maple", "oak", "pine", "rowan", "yew"]
+    questions = [chance.choices(words, k=chance.randint(12, 20)) for _ in range(12)]
+    texts = []
+    for _ in range(60):
+        copy = list(chance.choice(questions))
+        for _ in range(chance.randint(0, 5)):
+            at = chance.randrange(len(copy))
+            copy[at : at + chance.randint(0, 1)] = chance.choices(words, k=chance.randint(0, 1))
+        texts.append(chance.choices(words, k=30) + copy + chance.choices(words, k=30))
+    expected = {}
+    for d, text in enumerate(texts):
+        for q, question in enumerate(questions):
+            share = max(common_words(question, text[s : s + int(len(question) / 0.8)]) for s in range(len(text))) / len(question)
+            windows = [{tuple(x[i : i + 6]) for i in range(len(x) - 5)} for x in (question, text)]
+            if share >= 0.8 and windows[0] & windows[1]:
+                expected[d, q] = share
+    benchmark = spark.createDataFrame([(q, " ".join(x)) for q, x in enumerate(questions)], "item_id long, text string")
+    found = decontamination.contaminated(table(spark, [(d, " ".join(x)) for d, x in enumerate(texts)]), benchmark).collect()
+    assert len(expected) > 20 and {(r.doc_id, r.item_id): r.covered for r in found} == pytest.approx(expected)
+
+
+def test_tables_of_numbers_are_no_candidates(spark):
+    benchmark = spark.createDataFrame([(1, "add 1 2 3 4 5 6 7 8 and name the sum")], "item_id long, text string")
+    numbers = " ".join(map(str, range(100_000)))
+    docs = table(spark, [(1, numbers), (2, f"{numbers} add 9 8 7 6 5 4 3 2 and name the sum")])
+    assert [(r.doc_id, r.covered) for r in decontamination.contaminated(docs, benchmark).collect()] == [(2, 1.0)]
+
+
 def test_new_shard_takes_records_only_into_itself(spark):
     keys = spark.range(5000).withColumnRenamed("id", "key")
     moved = keys.select(
