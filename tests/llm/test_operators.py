@@ -285,6 +285,33 @@ def test_licences_are_found_at_word_positions(spark):
     assert sorted(p.start for p in found[3].named) == [0, 3]
 
 
+@pytest.mark.parametrize("edit", ["none", "changed", "added", "missing"])
+def test_licence_texts_are_told_by_their_passages(spark, edit):
+    chance, texts, labels = random.Random(3), [], {}
+    for i, (label, passage, _) in enumerate(licences.PASSAGES * 4):
+        words = passage.split()
+        at = chance.randrange(1, len(words) - 1)
+        if edit != "none":
+            words[at : at + (edit != "added")] = [] if edit == "missing" else ["other"]
+        texts.append((i, " ".join([*prose(i, 30), *words, *prose(i + 90, 30)])))
+        labels[i] = [(30, label)]
+    texts.append((1000, " ".join(sorted(" ".join(p for _, p, _ in licences.PASSAGES).split()))))  # the words alone tell nothing
+    labels[1000] = []
+    found = {r.doc_id: r for r in licences.find_licences(table(spark, texts)).collect()}
+    assert {i: [p.label for p in r.implied] for i, r in found.items()} == {i: [x for _, x in p] for i, p in labels.items()}
+    assert all(abs(p.start - 30) <= 2 for r in found.values() for p in r.implied)  # "and/or" is two words
+
+
+def test_named_licences_equal_looking_at_every_word(spark):
+    chance, words = random.Random(8), ["gnu", "general", "public", "license", "apache", "cc", "by", "mit", "MIT", "x"]
+    texts = [(i, "".join(w + chance.choice(" -\n.") for w in chance.choices(words, k=200)) + "GNU General-Public License") for i in range(60)]
+    found = {r.doc_id: r for r in licences.find_licences(table(spark, texts)).collect()}
+    for i, text in texts:
+        cut = text.lower().replace("-", " ").replace(".", " ").split()
+        expected = [(k, label) for phrase, label in licences.NAMED.items() for k in range(len(cut)) if cut[k : k + len(phrase.split())] == phrase.split()]
+        assert sorted((p.start, p.label) for p in found[i].named) == sorted(expected) and found[i].n_words == len(cut)
+
+
 def test_toxicity_generalises_to_unseen_forms():
     rude = ["vordakel", "vordakin", "vordakos", "vordaken", "vordakum"]
     texts = [" ".join(prose(i, 60) + ([rude[i % 4]] * 2 if i % 4 == 0 or i % 5 == 0 else [])) for i in range(300)]
