@@ -145,6 +145,34 @@ def test_short_questions_with_a_word_replaced_are_all_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()) == [(i, i) for i in range(40)]
 
 
+def test_passages_are_found_though_an_earlier_document_quotes_a_part(spark):
+    texts = []
+    for i in range(60):
+        passage = [f"p{i}x{k}" for k in range(60)]
+        quoted = passage[i % 20 :][:40]
+        for n, words in enumerate((quoted, passage, passage)):
+            texts.append((100 * n + i, " ".join([*prose(3 * i + n, 40), *words, *prose(900 + 3 * i + n, 40)])))
+    found = {(r.doc_id, r.other_id): r.n_words for r in passages.shared_passages(table(spark, texts)).collect()}
+    assert all(found.get((200 + i, 100 + i), 0) >= 60 for i in range(60))
+
+
+def test_exact_passages_equal_comparing_all_runs_of_words(spark):
+    chance = random.Random(11)
+    texts = [prose(i, chance.randint(60, 200)) for i in range(60)]
+    for _ in range(40):
+        source, target = chance.sample(range(60), 2)
+        n, at = chance.randint(45, 60), chance.randrange(len(texts[target]))
+        start = chance.randrange(len(texts[source]) - n + 1)
+        texts[target][at:at] = texts[source][start : start + n]
+    first, repeating = {}, set()
+    for i, words in enumerate(texts):
+        for k in range(len(words) - 49):
+            if first.setdefault(tuple(words[k : k + 50]), i) != i:
+                repeating.add(i)
+    found = {r.doc_id for r in passages.shared_passages(table(spark, [(i, " ".join(x)) for i, x in enumerate(texts)])).collect()}
+    assert len(repeating) > 10 and repeating <= found
+
+
 QUESTION = "a baker has 12 trays with warm rolls and later sells 12 of them for cash"
 
 
