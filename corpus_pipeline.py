@@ -2,7 +2,8 @@
 
 Each stage takes what the previous one kept and writes its result to the shared folder: toxic documents
 go, of exact copies and of near duplicates one document stays, documents that contain benchmark questions
-go, and the rest is encoded into token ids.
+go, and the rest is encoded into token ids. NULL texts count as empty, of which exact deduplication leaves
+one; further columns are carried along, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ from marketlens.llm.common import read_documents, stored
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose id is in the one column of ``dropped``; rows without an id stay."""
-    gone = dropped.toDF("_dropped").distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    """``docs`` without the documents in ``dropped``.
+
+    Rows without an id stay. Rows that share an id are one document: they stay or go together.
+    """
+    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,13 +37,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    return _without(docs, ngram_join.near_duplicates(docs).where("component_id <> doc_id").select("doc_id"))
+    return _without(docs, ngram_join.near_duplicates(docs).where("component_id <> doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that contain no question of the benchmark table."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return _without(docs, decontamination.contaminated(docs, benchmark).select("doc_id"))
+    return _without(docs, decontamination.contaminated(docs, benchmark))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
