@@ -24,8 +24,8 @@ Span = tuple[str, int, int]  # kind, start, end (exclusive), in code points
 
 #: Documents whose candidate regions the random field is fitted on, and how many of the regions at most.
 TRAINING_DOCUMENTS, TRAINING_REGIONS = 4000, 400
-_SEGMENT_TOKENS = 16  # the longest entity, in tokens
-_REGION_TOKENS = 120  # longer regions are cut here; no entity is nearly as long
+_SEGMENT_WORDS = 12  # the longest entity, in words and groups of digits; signs and spaces don't count
+_SEGMENT_CHARS = 254  # and in characters, as mail addresses are limited
 _EPOCHS, _RATE = 14, 0.3
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -102,43 +102,53 @@ def _features(span: str, before: str, after: str) -> list[str]:
     return [*names, " ".join(names[1:4]), "any"]
 
 
+def _borders(text: str) -> list[int]:
+    """Where the tokens of a region end, with 0 in front."""
+    return [0, *(m.end() for m in _TOKENS.finditer(text))]
+
+
 @dataclass
 class SpanField:
     """A semi-Markov random field over the tokens of a region; a token outside all spans scores 0."""
 
     weights: dict[str, np.ndarray] = field(default_factory=dict)  # feature: a weight for each kind
 
-    def _segments(self, text: str) -> tuple[list[int], list[tuple[int, int, list[str]]]]:
-        """Token borders, and every candidate as (first token, end token, features)."""
-        borders = [0, *(m.end() for m in _TOKENS.finditer(text))]
-        found = []
+    def _segments(self, text: str, borders: list[int]) -> Iterator[tuple[int, int, list[str]]]:
+        """Every candidate as (first token, end token, features), in the order of their ends."""
         for end in range(1, len(borders)):
-            for start in range(max(0, end - _SEGMENT_TOKENS), end):
-                a, b = borders[start], borders[end]
-                if (text[a].isalnum() or text[a] in "+(") and text[b - 1].isalnum() and b - a >= 7:
-                    found.append((start, end, _features(text[a:b], text[a - 1 : a], text[b : b + 1])))
-        return borders, found
-
-    def _scores(self, segments: list[tuple[int, int, list[str]]]) -> np.ndarray:
+            b, words = borders[end], 0
+            if not text[b - 1].isalnum():
+                continue
+            for start in range(end - 1, -1, -1):
+                a = borders[start]
+                words += text[a].isalnum()
+                if words > _SEGMENT_WORDS or b - a > _SEGMENT_CHARS:
+                    break
+                if b - a >= 7 and (text[a].isalnum() or text[a] in "+("):
+                    yield start, end, _features(text[a:b], text[max(0, a - 1) : a], text[b : b + 1])
+
+    def _score(self, features: list[str]) -> np.ndarray:
+        """The score of a candidate for each kind."""
         none = np.zeros(len(KINDS))
-        return np.array([sum((self.weights.get(f, none) for f in s[2]), none) for s in segments]).reshape(-1, len(KINDS))
+        return sum((self.weights.get(f, none) for f in features), none)
 
     def spans(self, text: str) -> list[Span]:
-        """The best-scoring set of spans that do not overlap."""
+        """The best-scoring set of spans that do not overlap.
+
+        Candidates are scored as they come, so a region of any length is read as a whole.
+        """
         if not self.weights:
             return []
-        borders, segments = self._segments(text)
-        scores = self._scores(segments)
-        best, choice = [0.0] * len(borders), [None] * len(borders)
-        ending: dict[int, list[int]] = {}
-        for i, segment in enumerate(segments):
-            ending.setdefault(segment[1], []).append(i)
-        for end in range(1, len(borders)):
-            best[end] = best[end - 1]
-            for i in ending.get(end, ()):
-                kind = int(scores[i].argmax())
-                if (total := best[segments[i][0]] + scores[i, kind]) > best[end]:
-                    best[end], choice[end] = total, (segments[i][0], kind)
+        borders = _borders(text)
+        best, choice, done = [0.0] * len(borders), [None] * len(borders), 0
+        for start, end, features in self._segments(text, borders):
+            while done < end:  # a token outside all spans adds nothing
+                done += 1
+                best[done] = best[done - 1]
+            scores = self._score(features)
+            kind = int(scores.argmax())
+            if (total := best[start] + scores[kind]) > best[end]:
+                best[end], choice[end] = total, (start, kind)
         found, end = [], len(borders) - 1
         while end:
             if choice[end] is None:
@@ -153,12 +163,13 @@ class SpanField:
         """Raise the likelihood of the given spans: observed minus expected features, region by region."""
         prepared = []
         for text, spans in regions:
-            borders, segments = self._segments(text)
+            borders = _borders(text)
+            segments = list(self._segments(text, borders))
             truth = {(a, b): KINDS.index(kind) for kind, a, b in spans}
             prepared.append((len(borders), segments, [truth.get((borders[s], borders[e])) for s, e, _ in segments]))
         for epoch in range(_EPOCHS):
             for size, segments, truth in prepared:
-                scores = self._scores(segments)
+                scores = np.array([self._score(features) for _, _, features in segments]).reshape(-1, len(KINDS))
                 ahead, behind = np.zeros(size), np.zeros(size)  # log sums over all ways up to and from a border
                 by_end: dict[int, list[int]] = {}
                 by_start: dict[int, list[int]] = {}
@@ -248,9 +259,7 @@ def find_spans(text: str, extra: SpanField) -> tuple[list[Span], list[Span]]:
     added = []
     for start, end in candidate_regions(text):
         for left, right in _uncovered(start, end, base):
-            for at in range(left, right, _REGION_TOKENS * 4):
-                part = text[at : min(right, at + _REGION_TOKENS * 4)]
-                added += [(kind, at + a, at + b) for kind, a, b in extra.spans(part)]
+            added += [(kind, left + a, left + b) for kind, a, b in extra.spans(text[left:right])]
     order = lambda span: (KINDS.index(span[0]), span[1])
     return sorted(base, key=order), sorted(base + added, key=order)
 

@@ -305,6 +305,44 @@ def test_a_number_beside_an_address_is_still_found():
     assert spans == [("ip", 18, 33), ("phone", 0, 17), ("phone", 34, 51)]
 
 
+@pytest.fixture(scope="module")
+def number_field():
+    """Learned from made-up phone numbers and addresses that are spelled out."""
+    examples = []
+    for i in range(30):
+        host = " dot ".join(["mail", f"host{i}", "co", "org", "uk"][i % 4 :])
+        number, address = f"({i + 100}) 555-77{i + 10}", f"ann.lee{i} at {host}"
+        examples += [(number, [("phone", 0, len(number))]), (address, [("email", 0, len(address))]), (f"{i + 1000}-{i}-12 {i}", [])]
+    return personal_data.SpanField().learn(examples)
+
+
+@pytest.mark.parametrize("front", ["", "999 ", "1 22 333 ", "7 " * 300])
+def test_numbers_of_a_long_list_are_found_behind_any_text(number_field, front):
+    numbers = [f"({200 + i}) 555-{4000 + i}" for i in range(200)]
+    text = front + " ".join(numbers)
+    _, spans = personal_data.find_spans(text, number_field)
+    assert [text[a:b] for _, a, b in spans if a >= len(front)] == numbers
+
+
+def test_spelled_out_addresses_are_found_whole(number_field):
+    address = "jane.doe at mail dot example dot co dot uk"
+    assert personal_data.find_spans(f"({address})", number_field)[1] == [("email", 1, 1 + len(address))]
+
+
+@pytest.mark.parametrize("text", ["(917) 555-1234 22", "1 (917) 555-1234", "555-1234 917-555-1234", "a at b dot org", "12 34 56 78 90"])
+def test_best_spans_equal_trying_all_sets_of_spans(number_field, text):
+    borders = personal_data._borders(text)
+    scores = {(a, b): number_field._score(features).max() for a, b, features in number_field._segments(text, borders)}
+
+    def best(at):
+        ways = [scores[a, b] + best(b) for a, b in scores if a == at]
+        return max([best(at + 1), *ways]) if at < len(borders) - 1 else 0.0
+
+    place = {border: i for i, border in enumerate(borders)}
+    chosen = number_field.spans(text)
+    assert sum(scores[place[a], place[b]] for _, a, b in chosen) == pytest.approx(best(0))
+
+
 def test_licences_are_found_at_word_positions(spark):
     docs = table(spark, [(1, "Mit dem Wort. Released under the MIT-License; GNU General Public License."), (2, "mit ohne"), (3, "CC BY-NC, cc by")])
     found = {r.doc_id: r for r in licences.find_licences(docs.select("doc_id", "text")).collect()}
