@@ -3,7 +3,8 @@
 Copies are merged in three steps, and the whole normalised text is part of the grouping key in each, so
 texts are compared in full and never by digest alone: Spark combines the copies within each input
 partition, the groups of one digest are merged under a salt, and the winners of the salts are merged
-into one. A group that holds a large share of the corpus therefore reaches any task as a few rows.
+into one. A group that holds a large share of the corpus therefore reaches any task as a few rows, and
+its copies learn which one stays salt by salt.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.common import read_documents, text_or_empty
 
 WHITE_SPACE = "[ \\t\\n\\x0B\\f\\r]+"
-SALTS = 64
+SALTS = 64  # one for each bit of a long
 _ID_RANGE = Decimal(10**20)  # wider than the range of a 64-bit id
 _ID_TOP = Decimal(2**63)
 
@@ -49,9 +50,15 @@ def _ranked_chars(rank: Column) -> Column:
     return F.floor(rank / F.lit(_ID_RANGE)).cast("long")
 
 
-def duplicate_groups(docs: DataFrame, salts: int = SALTS, digest_bits: int = 256) -> DataFrame:
-    """One row per distinct normalised text: digest, keep_id, keep_chars and group_size.
+def _salt() -> Column:
+    """The part of its group that a document belongs to."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")
 
+
+def duplicate_groups(docs: DataFrame, digest_bits: int = 256) -> DataFrame:
+    """One row per distinct normalised text: digest, keep_id, keep_chars, group_size and salts.
+
+    ``salts`` has a bit for each salt that the group's documents have.
     ``digest_bits`` is the SHA-2 length. Should two different texts ever share a digest, the full
     comparison finds it and the job stops instead of merging them.
     """
@@ -60,24 +67,30 @@ def duplicate_groups(docs: DataFrame, salts: int = SALTS, digest_bits: int = 256
         _digest(content, digest_bits).alias("digest"),
         content.alias("content"),
         _rank(F.length(text_or_empty()), F.col("doc_id")).alias("rank"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"),
+        _salt().alias("salt"),
     )
     salted = rows.groupBy("digest", "salt", "content").agg(
         F.max("rank").alias("rank"), F.count(F.lit(1)).alias("copies")
     )
     merged = salted.groupBy("digest", "content").agg(
-        F.max("rank").alias("rank"), F.sum("copies").alias("copies")
+        F.max("rank").alias("rank"),
+        F.sum("copies").alias("copies"),
+        F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts"),
     )
     alone = merged.groupBy("digest").agg(
-        F.max("rank").alias("rank"), F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("texts")
+        F.max("rank").alias("rank"),
+        F.sum("copies").alias("copies"),
+        F.bit_or("salts").alias("salts"),
+        F.count(F.lit(1)).alias("texts"),
     )
     clash = F.raise_error(F.lit("two different texts share a digest; use a longer one"))
     rank = F.when(F.col("texts") > 1, clash.cast("decimal(38,0)")).otherwise(F.col("rank"))
-    return alone.select("digest", rank.alias("rank"), F.col("copies").alias("group_size")).select(
+    return alone.select("digest", rank.alias("rank"), F.col("copies").alias("group_size"), "salts").select(
         "digest",
         _ranked_id(F.col("rank")).alias("keep_id"),
         F.coalesce(_ranked_chars(F.col("rank")), F.lit(0)).alias("keep_chars"),
         "group_size",
+        "salts",
     )
 
 
@@ -87,8 +100,10 @@ def duplicate_report(docs: DataFrame) -> DataFrame:
     NULL texts count as empty; empty texts are copies of each other. Rows that repeat both id and text
     are all reported as kept, as they are one record; ``drop_duplicates`` leaves one of them.
     """
-    members = docs.select("doc_id", _digest(normalised(text_or_empty())).alias("digest"))
-    return members.join(duplicate_groups(docs), "digest").select(
+    members = docs.select("doc_id", _digest(normalised(text_or_empty())).alias("digest"), _salt().alias("salt"))
+    met = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda salt: F.bit_get("salts", salt) == 1)
+    groups = duplicate_groups(docs).withColumn("salt", F.explode(met)).drop("salts")
+    return members.join(groups, ["digest", "salt"]).select(
         "doc_id",
         "keep_id",
         "group_size",
