@@ -28,6 +28,7 @@ PERCENT = 80
 FRAGMENTS = 4
 _ROUNDS = 1  # rounds with a few partners per text before all remaining pairs are compared
 _SKETCH = 16  # 64-bit words of a sketch
+_SALTS = 64  # parts that the documents of one group are dealt over
 
 
 def shingles(text: str) -> np.ndarray:
@@ -175,6 +176,16 @@ def _links(fragments: DataFrame) -> DataFrame:
     return joined
 
 
+def _told(members: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """``members`` with what ``groups`` says about their ``key``, NULL where it says nothing.
+
+    A group may hold a large share of all documents, so each of its salts gets a copy of the group's row.
+    """
+    salted = members.withColumn("_salt", F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)))
+    copies = salted.select(key, "_salt").distinct().join(groups, key)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, and component_id, the smallest doc_id it is linked to.
 
@@ -185,10 +196,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     chosen = _may_have_partner(sets).withColumnRenamed("doc_id", "_chosen")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
     fragments = stored(_fragments(texts.join(chosen, F.col("doc_id") == F.col("_chosen")).select("set_id", "text")), "ngram_join")
-    members = sets.select("doc_id", "n", "set_id").join(_links(fragments), "set_id", "left")
-    members = members.select("doc_id", "n", F.when(F.col("n") > 0, F.coalesce("component", "set_id")).alias("component"))
-    smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return members.join(smallest.where("component is not null"), "component", "left").select(
+    members = _told(sets.select("doc_id", "n", "set_id"), _links(fragments), "set_id")
+    component = F.when(F.col("n") > 0, F.coalesce("component", "set_id"))
+    members = stored(members.select("doc_id", "n", component.alias("component")), "ngram_join")
+    smallest = members.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return _told(members, smallest, "component").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
