@@ -249,29 +249,38 @@ def profile_officers(payloads: DataFrame) -> DataFrame:
 VENDOR_FIELDS = {"open": "open", "high": "high", "low": "low", "close": "close", "adj close": "adj_close", "volume": "volume"}
 
 
-def normalize_vendor_frame(frame: DataFrame, separator: str = "|") -> DataFrame:
-    """Reshape a wide vendor frame with two-level headers (``Field|SYMBOL``) into landed bars.
+def normalize_vendor_frame(frame: DataFrame, separator: str = "|", symbols: str | None = None) -> DataFrame:
+    """Reshape a wide vendor frame with two-level headers into landed bars.
 
-    Keeps the first level as the field name, lower-cased with ``adj close`` renamed ``adj_close``,
-    adds the symbol from the second level and cuts the timestamp to a date. Rows where a symbol has
-    no values at all (the vendor's padding for days it did not trade) are dropped. The header is
-    schema metadata, so the reshaping is one pass over the frame, without a shuffle.
+    The first level names the fields: it is lower-cased, with ``adj close`` renamed ``adj_close``. The second
+    level is the symbol. It follows the field in the column names (``Field|SYMBOL``), or, for frames of so many
+    symbols that a column for each would be too many, the array column ``symbols`` lists it; every field is then
+    an array with one value per symbol, in that order, and each row may have symbols of its own.
+
+    The timestamp is cut to a date. Rows where a symbol has no values at all (the vendor's padding for days it did
+    not trade) are dropped. The reshaping is one pass over the frame, without a shuffle.
     """
-    time_col = next(c for c in frame.columns if separator not in c)
-    by_symbol: dict[str, dict[str, str]] = {}
-    for c in frame.columns:
-        if separator in c:
-            field, symbol = c.split(separator, 1)
-            by_symbol.setdefault(symbol, {})[VENDOR_FIELDS.get(field.strip().lower(), field.strip().lower())] = c
     names = [c for c in BAR_COLUMNS if c not in ("symbol", "date")]
-
-    def bar(symbol: str, fields: dict[str, str]) -> Column:
-        values = [(F.col(f"`{fields[n]}`") if n in fields else F.lit(None)).cast(BAR_TYPES[n]).alias(n) for n in names]
-        return F.struct(F.lit(symbol).alias("symbol"), *values)
-
-    bars = F.inline(F.array(*[bar(symbol, fields) for symbol, fields in sorted(by_symbol.items())]))
+    columns: dict[str, dict[str, str]] = {}  # by field, then by symbol
+    time_col = next(c for c in frame.columns if c != symbols and separator not in c)
+    for c in frame.columns:
+        if c not in (time_col, symbols):
+            field, _, symbol = c.partition(separator)
+            columns.setdefault(VENDOR_FIELDS.get(field.strip().lower(), field.strip().lower()), {})[symbol] = c
+    listed = sorted({symbol for by_symbol in columns.values() for symbol in by_symbol})
+
+    def values(name: str) -> Column:
+        kind, by_symbol = BAR_TYPES[name], columns.get(name, {})
+        if symbols is None:
+            return F.array(*[(F.col(f"`{by_symbol[s]}`") if s in by_symbol else F.lit(None)).cast(kind) for s in listed])
+        none = F.array().cast(T.ArrayType(kind))  # filled up with NULL
+        return F.coalesce(F.col(f"`{by_symbol['']}`").cast(T.ArrayType(kind)), none) if by_symbol else none
+
+    second_level = F.col(f"`{symbols}`") if symbols else F.array(*map(F.lit, listed))
+    bars = F.inline(F.arrays_zip(second_level, *map(values, names)))
     any_value = F.coalesce(*[F.col(n).cast("string") for n in names]).isNotNull()
-    return frame.select(F.to_date(F.col(f"`{time_col}`")).alias("date"), bars).where(any_value).select(*BAR_COLUMNS)
+    rows = frame.select(F.to_date(F.col(f"`{time_col}`")), bars).toDF("date", "symbol", *names)
+    return rows.where(any_value).select(*BAR_COLUMNS)
 
 
 # ---- live vendor feed ------------------------------------------------------------------------------

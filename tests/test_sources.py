@@ -76,6 +76,15 @@ def test_vendor_frame_normalized(spark):
     assert [tuple(r) for r in got] == [("AAA", dt.date(2024, 1, 2), 1.0, 2.0, 0.5, 1.5, 1.4, 100)]
 
 
+def test_vendor_frame_with_listed_symbols(spark):
+    frame = spark.createDataFrame(
+        [(dt.datetime(2024, 1, 2), ["AAA", "BBB"], [1.0, None], [100, None]), (dt.datetime(2024, 1, 3), ["CCC"], None, [7])],
+        "Date timestamp, Symbols array<string>, `Adj Close` array<double>, Volume array<bigint>")
+    got = files.normalize_vendor_frame(frame, symbols="Symbols").collect()
+    assert [(r.symbol, r.date, r.close, r.adj_close, r.volume) for r in got] == [
+        ("AAA", dt.date(2024, 1, 2), None, 1.0, 100), ("CCC", dt.date(2024, 1, 3), None, None, 7)]
+
+
 def test_command_line_runs_a_job(spark, sf0001):
     from marketlens.__main__ import main
 
