@@ -140,9 +140,9 @@ class PriceStore:
     def merge(self, incoming: DataFrame) -> None:
         """Upsert rows carrying ``_started_at`` into the months they touch; latest delivery wins.
 
-        The incoming rows are landed once in a staging folder (cutting their lineage), the touched
-        months of the stored table are merged with them into a second staging folder, and those
-        months are then swapped in by dynamic partition overwrite. A first write goes straight in.
+        The incoming rows are landed once in a staging folder (cutting their lineage). Months that the
+        table already has are merged with them into a second staging folder and then swapped in by
+        dynamic partition overwrite. Rows of other months, such as a first write, go straight in.
         """
         self.finish_swaps()
         if not self.exists():
@@ -153,13 +153,15 @@ class PriceStore:
         write_table(incoming.select(*PRICE_TABLE_COLUMNS, ORDER_COLUMN), landed)
         incoming = read_table(self.spark, landed)
         # The periods the batch touches: at most one value per calendar month (or day).
-        months = [r[0] for r in incoming.select(period_of(F.col("date"), self.period)).distinct().collect()]
-        if months:
-            stored = (
-                read_table(self.spark, self.table_path)
-                .where(F.col(self.period_column).isin(months))
-                .drop(self.period_column)
-            )
+        month = period_of(F.col("date"), self.period)
+        months = {r[0] for r in incoming.select(month).distinct().collect()}
+        table = read_table(self.spark, self.table_path)
+        held = {r[0] for r in table.where(F.col(self.period_column).isin(list(months))).select(self.period_column).distinct().collect()}
+        if months - held:
+            overwrite_periods(incoming.where(month.isin(list(months - held))), self.table_path, "date", self.period)
+        if held:
+            stored = table.where(F.col(self.period_column).isin(list(held))).drop(self.period_column)
+            incoming = incoming.where(month.isin(list(held)))
             value_cols = [c for c in PRICE_TABLE_COLUMNS if c not in ("symbol", "date")] + [ORDER_COLUMN]
             merged = latest_per_key(
                 stored.unionByName(incoming).withColumn("started_at", F.col(ORDER_COLUMN)),

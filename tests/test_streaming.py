@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.plans import reference_sql as R
 from marketlens.session import fresh_workspace
 from marketlens.sources.price_store import PriceStore
+from marketlens.sources.store import table_exists
 from marketlens.sources.tables import Tables
 from marketlens.streaming import bars as streams
 from tests.oracle import assert_matches
@@ -72,3 +73,21 @@ def test_bars_wait_for_a_load_that_finishes_later(spark, new_files):
     assert run({1, 2}) == [("2", 2.0)]
     assert run({1, 2}) == [("2", 2.0)]
     assert run({1, 2, 3}) == [("3", 3.0) if new_files else ("2", 2.0)]
+
+
+def test_months_new_to_the_table_are_written_once(spark):
+    store = PriceStore(spark, fresh_workspace(spark, "merge-test"))
+
+    def merge(load, *days):
+        rows = [(f"r{load}", str(load), "AAA", dt.date.fromisoformat(day), float(load), dt.datetime(2026, 5, load)) for day in days]
+        bars = spark.createDataFrame(rows, "row_id string, load_id string, symbol string, date date, close double, started_at timestamp")
+        missing = {c: F.lit(None).cast("double") for c in ("open", "high", "low", "adj_close")} | {"volume": F.lit(None).cast("long")}
+        streams.merge_rows(store, bars.withColumns(missing))
+
+    merge(1, "2026-01-05")
+    merge(2, "2026-02-05")
+    assert not table_exists(spark, store.swaps_path)  # no stored month was merged and swapped
+    merge(3, "2026-02-05", "2026-03-05")
+    assert table_exists(spark, store.swaps_path)
+    found = {(r.date.month, r.load_id) for r in store.table().collect()}
+    assert found == {(1, "1"), (2, "3"), (3, "3")} and store.table().count() == 3
