@@ -177,6 +177,7 @@ def test_fact_update_rewrites_only_the_months_of_missing_loads(spark, sf0001):
     from pyspark.sql import functions as F
 
     from marketlens.operators import marts
+    from marketlens.sources.store import table_exists
 
     t, root = Tables(spark, sf0001), fresh_workspace(spark, "fact-update")
     _, start_us, _ = ingest.load_start(t.loads)
@@ -186,6 +187,7 @@ def test_fact_update_rewrites_only_the_months_of_missing_loads(spark, sf0001):
         return set(spark.read.parquet(f"{root}/fct_daily_performance").inputFiles())
 
     ingest.update_fact(t.price_bars, earlier, t.company_profiles, root)
+    assert not table_exists(spark, f"{root}/merged_months")  # the first build writes its rows once
     before = files()
     ingest.update_fact(t.price_bars, t.loads, t.company_profiles, root)
     assert files() != before and len(files() & before) > len(before) / 2
