@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -99,22 +100,24 @@ def fields_of(text: str | None) -> list[tuple[str, str]]:
     return sorted(found)
 
 
-def _fields(column: str) -> Column:
-    @F.pandas_udf("array<struct<field:string,type:string>>")
-    def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield texts.map(lambda text: [{"field": path, "type": kind} for path, kind in fields_of(text)], na_action=None)
-
-    return found(F.col(column))
+def count_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each batch of texts, one row per field and type: ``field, type, records``, the last summing up per field."""
+    for batch in batches:
+        seen: Counter = Counter()
+        for text in batch["_text"]:
+            before = None
+            for field, kind in fields_of(text):
+                # A record has a field once, whatever number of types its list elements give it.
+                seen[field, kind] += field != before
+                before = field
+        yield pd.DataFrame([(*key, n) for key, n in seen.items()], columns=["field", "type", "records"])
 
 
 def observed_fields(records: DataFrame, column: str) -> DataFrame:
     """Per field of the JSON objects in ``column``: its types, in order, and how many records have it."""
-    seen = records.select(_fields(column).alias("_f")).where(F.size("_f") > 0)
-    # A record has a field once, whatever number of types its list elements give it.
-    once = F.transform("_f", lambda x, i: F.struct(x.field.alias("field"), x.type.alias("type"), ((i == 0) | (F.get("_f", i - 1).field != x.field)).alias("first")))
-    return seen.select(F.inline(once)).groupBy("field").agg(
-        F.array_join(F.sort_array(F.collect_set("type")), ",").alias("types"), F.count_if("first").alias("records")
+    found = records.select(F.col(column).alias("_text")).mapInPandas(count_fields, "field string, type string, records long")
+    return found.groupBy("field").agg(
+        F.array_join(F.sort_array(F.collect_set("type")), ",").alias("types"), F.sum("records").alias("records")
     )
 
 

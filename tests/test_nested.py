@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pandas as pd
+
 from marketlens.operators import nested
 from marketlens.session import fresh_workspace
 
@@ -43,3 +45,9 @@ def test_added_removed_and_retyped_fields(spark):
         ("l[].new", "added", None, "number", 0, 1),
     }
     assert nested.schema_changes(first, first, "payload").count() == 0
+
+
+def test_fields_are_counted_within_a_batch():
+    texts = pd.DataFrame({"_text": ['{"l": [1, "s"]}'] * 1000})
+    (counts,) = nested.count_fields([texts])
+    assert {tuple(r) for r in counts.itertuples(index=False)} == {("l", "list", 1000), ("l[]", "number", 1000), ("l[]", "string", 0)}
