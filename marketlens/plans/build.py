@@ -18,7 +18,7 @@ from marketlens.operators import indicators, marts, quality, staging
 from marketlens.operators.marts import attach_company
 from marketlens.session import workspace
 from marketlens.sources.landed import current_bars
-from marketlens.sources.store import read_table, write_monthly, write_table
+from marketlens.sources.store import MONTH_COLUMN, read_table, write_monthly, write_table
 from marketlens.sources.tables import Tables
 
 CHECK_RESULT_COLUMNS = ["kind", "model_name", "column_name", "failures", "status"]
@@ -39,17 +39,22 @@ def build_models(
     staged = staging.stage_prices(prices, clock)
     panel_path = f"{out_dir}/int_indicators"
     write_monthly(indicators.indicator_panel(staged).drop("loaded_at"), panel_path, "price_date")
-    panel = read_table(spark, panel_path).drop("month_start")
+    panel = read_table(spark, panel_path)
 
     dim_company_path, dim_sector_path, fact_path = (f"{out_dir}/{n}" for n in ("dim_company", "dim_sector", "fct_daily_performance"))
     write_table(marts.company_dimension(profiles, clock), dim_company_path)
     write_table(marts.sector_dimension(profiles, clock), dim_sector_path)
-    fact = attach_company(panel, profiles).select(*_fact_columns(clock))
-    write_monthly(fact, fact_path, "price_date")
+    write_table(fact_by_month(panel, profiles, clock), fact_path, [MONTH_COLUMN])
 
     return stored_models(spark, out_dir, profiles, run_audit, clock)
 
 
+def fact_by_month(panel: DataFrame, profiles: DataFrame, clock: Column | None = None) -> DataFrame:
+    """The fact over the stored panel, read month by month as it is stored: it needs no shuffle of its own."""
+    fact = attach_company(panel, profiles).select(*_fact_columns(clock), MONTH_COLUMN)
+    return fact.sortWithinPartitions(MONTH_COLUMN, "price_date")
+
+
 def stored_models(
     spark: SparkSession,
     out_dir: str,

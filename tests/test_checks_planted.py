@@ -52,3 +52,15 @@ def test_every_check_fires_on_planted_faults(spark):
 def test_every_check_passes_on_clean_rows(spark):
     rows = quality.evaluate_checks(_models(spark, faulty=False)).collect()
     assert len(rows) == 37 and {r["status"] for r in rows} == {"pass"}
+
+
+def test_the_fact_is_written_without_another_shuffle(spark, sf0001):
+    from marketlens.plans import build
+    from marketlens.session import workspace
+    from marketlens.sources.store import read_table
+    from marketlens.sources.tables import Tables
+
+    build.build_and_check(spark, sf0001)
+    panel = read_table(spark, f"{workspace(spark, sf0001, 'build')}/int_indicators")
+    plan = build.fact_by_month(panel, Tables(spark, sf0001).company_profiles)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan and "hashpartitioning" not in plan
