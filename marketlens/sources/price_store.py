@@ -158,7 +158,8 @@ class PriceStore:
         table = read_table(self.spark, self.table_path)
         held = {r[0] for r in table.where(F.col(self.period_column).isin(list(months))).select(self.period_column).distinct().collect()}
         if months - held:
-            overwrite_periods(incoming.where(month.isin(list(months - held))), self.table_path, "date", self.period)
+            is_held = F.coalesce(month.isin(list(held)), F.lit(False))  # false for rows without a date
+            overwrite_periods(incoming.where(~is_held), self.table_path, "date", self.period)
         if held:
             stored = table.where(F.col(self.period_column).isin(list(held))).drop(self.period_column)
             incoming = incoming.where(month.isin(list(held)))

@@ -79,7 +79,7 @@ def test_months_new_to_the_table_are_written_once(spark):
     store = PriceStore(spark, fresh_workspace(spark, "merge-test"))
 
     def merge(load, *days):
-        rows = [(f"r{load}", str(load), "AAA", dt.date.fromisoformat(day), float(load), dt.datetime(2026, 5, load)) for day in days]
+        rows = [(f"r{load}", str(load), "AAA", day and dt.date.fromisoformat(day), float(load), dt.datetime(2026, 5, load)) for day in days]
         bars = spark.createDataFrame(rows, "row_id string, load_id string, symbol string, date date, close double, started_at timestamp")
         missing = {c: F.lit(None).cast("double") for c in ("open", "high", "low", "adj_close")} | {"volume": F.lit(None).cast("long")}
         streams.merge_rows(store, bars.withColumns(missing))
@@ -87,7 +87,7 @@ def test_months_new_to_the_table_are_written_once(spark):
     merge(1, "2026-01-05")
     merge(2, "2026-02-05")
     assert not table_exists(spark, store.swaps_path)  # no stored month was merged and swapped
-    merge(3, "2026-02-05", "2026-03-05")
+    merge(3, "2026-02-05", "2026-03-05", None)
     assert table_exists(spark, store.swaps_path)
-    found = {(r.date.month, r.load_id) for r in store.table().collect()}
-    assert found == {(1, "1"), (2, "3"), (3, "3")} and store.table().count() == 3
+    found = {(r.date and r.date.month, r.load_id) for r in store.table().collect()}
+    assert found == {(1, "1"), (2, "3"), (3, "3"), (None, "3")} and store.table().count() == 4
