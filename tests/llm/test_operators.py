@@ -156,6 +156,16 @@ def test_passages_are_found_though_an_earlier_document_quotes_a_part(spark):
     assert all(found.get((200 + i, 100 + i), 0) >= 60 for i in range(60))
 
 
+def test_exact_passages_are_found_though_earlier_documents_lack_one_word(spark):
+    texts = []
+    for i in range(60):
+        passage = [f"p{i}x{k}" for k in range(50)]
+        for n, words in enumerate((passage[:49], passage[1:], passage, passage)):
+            texts.append((100 * n + i, " ".join([*prose(4 * i + n, 40), *words, *prose(900 + 4 * i + n, 40)])))
+    found = {(r.doc_id, r.other_id): r.n_words for r in passages.shared_passages(table(spark, texts)).collect()}
+    assert all(found.get((300 + i, 200 + i), 0) >= 50 for i in range(60))
+
+
 def test_exact_passages_equal_comparing_all_runs_of_words(spark):
     chance = random.Random(11)
     texts = [prose(i, chance.randint(60, 200)) for i in range(60)]
