@@ -16,12 +16,14 @@ from marketlens.functions.clock import audit_timestamp
 from marketlens.functions.keys import surrogate_key
 from marketlens.operators import indicators, marts, quality, staging
 from marketlens.operators.marts import attach_company
+from marketlens.plans.models import STAGED_VALUES
 from marketlens.session import workspace
 from marketlens.sources.landed import current_bars
-from marketlens.sources.store import MONTH_COLUMN, read_table, write_monthly, write_table
+from marketlens.sources.store import MONTH_COLUMN, clustered_by_month, read_table, write_table
 from marketlens.sources.tables import Tables
 
 CHECK_RESULT_COLUMNS = ["kind", "model_name", "column_name", "failures", "status"]
+COMPRESSION = "zstd"  # halves the hashed keys of the large tables, which the default codec can't shrink
 
 
 def build_models(
@@ -38,21 +40,27 @@ def build_models(
     """
     staged = staging.stage_prices(prices, clock)
     panel_path = f"{out_dir}/int_indicators"
-    write_monthly(indicators.indicator_panel(staged).drop("loaded_at"), panel_path, "price_date")
+    write_table(panel_by_month(staged), panel_path, [MONTH_COLUMN], compression=COMPRESSION)
     panel = read_table(spark, panel_path)
 
     dim_company_path, dim_sector_path, fact_path = (f"{out_dir}/{n}" for n in ("dim_company", "dim_sector", "fct_daily_performance"))
     write_table(marts.company_dimension(profiles, clock), dim_company_path)
     write_table(marts.sector_dimension(profiles, clock), dim_sector_path)
-    write_table(fact_by_month(panel, profiles, clock), fact_path, [MONTH_COLUMN])
+    write_table(fact_by_month(panel, profiles, clock), fact_path, [MONTH_COLUMN], compression=COMPRESSION)
 
     return stored_models(spark, out_dir, profiles, run_audit, clock)
 
 
+def panel_by_month(staged: DataFrame) -> DataFrame:
+    """The indicator panel grouped by month; what a row's own values give is added after the shuffle."""
+    windowed = indicators.window_indicators(staged.drop("loaded_at"))
+    return indicators.row_indicators(clustered_by_month(windowed, "price_date"))
+
+
 def fact_by_month(panel: DataFrame, profiles: DataFrame, clock: Column | None = None) -> DataFrame:
     """The fact over the stored panel, read month by month as it is stored: it needs no shuffle of its own."""
-    fact = attach_company(panel, profiles).select(*_fact_columns(clock), MONTH_COLUMN)
-    return fact.sortWithinPartitions(MONTH_COLUMN, "price_date")
+    paired = attach_company(panel, profiles).sortWithinPartitions(MONTH_COLUMN, "price_date")
+    return paired.select(*_fact_columns(clock), MONTH_COLUMN)
 
 
 def stored_models(
@@ -104,7 +112,8 @@ def build_and_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build all models over the raw tables, write the marts and report each check's violations."""
     t = Tables(spark, tables_dir)
     out = workspace(spark, tables_dir, "build")
-    models = build_models(spark, current_bars(t.price_bars, t.loads), t.company_profiles, t.run_audit, out)
+    prices = current_bars(t.price_bars, t.loads, STAGED_VALUES)
+    models = build_models(spark, prices, t.company_profiles, t.run_audit, out)
     return run_checks(spark, models, f"{out}/check_history")
 
 
@@ -112,5 +121,6 @@ def check_failure_samples(spark: SparkSession, tables_dir: str, n: int = 5) -> D
     """A few violating rows of each failing check, as JSON, for the data-quality report."""
     t = Tables(spark, tables_dir)
     out = workspace(spark, tables_dir, "build")
-    models = build_models(spark, current_bars(t.price_bars, t.loads), t.company_profiles, t.run_audit, out)
+    prices = current_bars(t.price_bars, t.loads, STAGED_VALUES)
+    models = build_models(spark, prices, t.company_profiles, t.run_audit, out)
     return quality.failure_samples(models, n)

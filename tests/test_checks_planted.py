@@ -64,3 +64,36 @@ def test_the_fact_is_written_without_another_shuffle(spark, sf0001):
     panel = read_table(spark, f"{workspace(spark, sf0001, 'build')}/int_indicators")
     plan = build.fact_by_month(panel, Tables(spark, sf0001).company_profiles)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastExchange" in plan and "hashpartitioning" not in plan
+
+
+def test_the_panel_is_grouped_by_month_before_row_indicators_are_added(spark):
+    from marketlens.operators import indicators
+    from marketlens.plans import build
+
+    # Prices made up for the test: two symbols over three months, one close missing.
+    rows = [(dt.date(2024, 1, 20) + dt.timedelta(days=i), s, 10 + i % 7, 12 + i % 7, 9, None if i == 5 else 10 + i % 5, 100 + i)
+            for s in ("AAA", "BBB") for i in range(60)]
+    prices = "decimal(18,4)"
+    staged = spark.createDataFrame(rows, "price_date date, stock_symbol string, o int, h int, l int, c int, volume_traded bigint").selectExpr(
+        "price_date", "stock_symbol", f"cast(o as {prices}) open_price", f"cast(h as {prices}) high_price",
+        f"cast(l as {prices}) low_price", f"cast(c as {prices}) close_price", "volume_traded", "now() loaded_at")
+    panel = build.panel_by_month(staged)
+    whole = indicators.indicator_panel(staged).drop("loaded_at")
+    assert sorted(map(str, panel.select(*whole.columns).collect())) == sorted(map(str, whole.collect()))
+
+    plan = panel._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "RebalancePartitions":
+        plan = plan.children().head()
+    moved = {plan.output().apply(i).name() for i in range(plan.output().size())}
+    assert {"close_price", "ma_200", "month_start"} <= moved
+    assert not moved & {"intraday_change_pct", "typical_price", "trend_signal", "volatility_regime", "annualized_volatility_20d"}
+
+
+def test_models_are_built_from_the_price_columns_they_use(spark, sf0001, monkeypatch):
+    from marketlens.plans import build
+
+    given = []
+    monkeypatch.setattr(build, "build_models", lambda _, prices, *rest: given.append(prices) or _models(spark, faulty=True))
+    build.check_failure_samples(spark, sf0001)
+    assert not given[0].where("volume IS NOT NULL").isEmpty()
+    assert given[0].where("load_id IS NOT NULL").isEmpty()
